@@ -51,11 +51,23 @@ def _month_numbers() -> Column:
                           for x in (F.lit(m), F.lit(i))])
 
 
+def days_in_month(y: Column, m: Column) -> Column:
+    """Days of month ``m`` of year ``y`` (Gregorian leap years), by integer arithmetic."""
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    return (F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .when(m.isin(4, 6, 9, 11), F.lit(30))
+            .otherwise(F.lit(31)))
+
+
+def is_calendar_date(y: Column, m: Column, d: Column) -> Column:
+    """True when (y, m, d) is a real date with a year from 1 to 9999."""
+    return ((y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12) & (d >= 1)
+            & (d <= days_in_month(y, m)))
+
+
 def calendar_date(y: Column, m: Column, d: Column) -> Column:
     """``make_date`` that yields null instead of failing for an impossible date."""
-    ok_month = (y >= 1) & (y <= 9999) & (m >= 1) & (m <= 12)
-    month_days = F.dayofmonth(F.last_day(F.when(ok_month, F.make_date(y, m, F.lit(1)))))
-    return F.when(ok_month & (d >= 1) & (d <= month_days), F.make_date(y, m, d))
+    return F.when(is_calendar_date(y, m, d), F.make_date(y, m, d))
 
 
 def date_kind(text: Column) -> Column:
@@ -73,19 +85,27 @@ def date_parts(text: Column, kind: Column) -> tuple[Column, Column]:
     return nums, month
 
 
-def date_from_parts(nums: Column, month: Column, kind: Column, day_first: bool = False) -> Column:
-    """Build the date from the digit runs of a classified text."""
+def date_candidates(nums: Column, month: Column, kind: Column,
+                    day_first: bool = False) -> list[tuple[Column, Column, Column]]:
+    """The preferred and the fallback (year, month, day) of a classified text."""
     def n(i: int) -> Column:
         return F.get(nums, i).try_cast("int")
 
     a, b, c = n(0), n(1), n(2)
     year_last = F.when(F.length(F.get(nums, 2)) == 2, c + 2000).otherwise(c)
-    month_first = calendar_date(year_last, a, b)
-    day_first_date = calendar_date(year_last, b, a)
-    first, second = (day_first_date, month_first) if day_first else (month_first, day_first_date)
-    return (F.when(kind == KIND_YEAR_FIRST, calendar_date(a, b, c))
-            .when(kind == KIND_YEAR_LAST, F.coalesce(first, second))
-            .when(kind == KIND_MONTH_NAME, calendar_date(b, month, a)))
+    one, two = (b, a) if day_first else (a, b)
+    y1 = F.when(kind == KIND_YEAR_FIRST, a).when(kind == KIND_YEAR_LAST, year_last).when(kind == KIND_MONTH_NAME, b)
+    m1 = F.when(kind == KIND_YEAR_FIRST, b).when(kind == KIND_YEAR_LAST, one).when(kind == KIND_MONTH_NAME, month)
+    d1 = F.when(kind == KIND_YEAR_FIRST, c).when(kind == KIND_YEAR_LAST, two).when(kind == KIND_MONTH_NAME, a)
+    # Only a numeric date with the year last has a second reading (day and month swapped).
+    y2 = F.when(kind == KIND_YEAR_LAST, year_last)
+    return [(y1, m1, d1), (y2, two, one)]
+
+
+def date_from_parts(nums: Column, month: Column, kind: Column, day_first: bool = False) -> Column:
+    """Build the date from the digit runs of a classified text (one expression)."""
+    (y1, m1, d1), (y2, m2, d2) = date_candidates(nums, month, kind, day_first)
+    return F.coalesce(calendar_date(y1, m1, d1), calendar_date(y2, m2, d2))
 
 
 def parse_mixed_date(c: Column, day_first: bool = False) -> Column:
@@ -97,11 +117,23 @@ def parse_mixed_date(c: Column, day_first: bool = False) -> Column:
 
 
 def with_sale_date(df: DataFrame, source_col: str, out_col: str, day_first: bool = False) -> DataFrame:
-    """Add ``out_col``, the date read from ``source_col``, in small projection stages."""
-    staged = df.withColumn("__date_text", strip_outer_space(F.col(source_col)))
-    staged = staged.withColumn("__date_kind", date_kind(F.col("__date_text")))
-    nums, month = date_parts(F.col("__date_text"), F.col("__date_kind"))
-    staged = staged.withColumn("__date_nums", nums).withColumn("__date_month", month)
-    staged = staged.withColumn(out_col, date_from_parts(F.col("__date_nums"), F.col("__date_month"),
-                                                        F.col("__date_kind"), day_first))
-    return staged.drop("__date_text", "__date_kind", "__date_nums", "__date_month")
+    """Add ``out_col``, the date read from ``source_col``, in small projection stages.
+
+    Each stage is a projection over the previous one's columns: trim; classify;
+    digit runs and month word; candidate (year, month, day) integers; one
+    validated ``make_date``. Every regular expression runs once per row and the
+    generated code stays compact.
+    """
+    staged = df.withColumn("__d_text", strip_outer_space(F.col(source_col)))
+    staged = staged.withColumn("__d_kind", date_kind(F.col("__d_text")))
+    nums, month = date_parts(F.col("__d_text"), F.col("__d_kind"))
+    staged = staged.withColumn("__d_nums", nums).withColumn("__d_month", month)
+    (y1, m1, d1), (y2, m2, d2) = date_candidates(F.col("__d_nums"), F.col("__d_month"),
+                                                 F.col("__d_kind"), day_first)
+    staged = staged.select("*", y1.alias("__d_y1"), m1.alias("__d_m1"), d1.alias("__d_d1"),
+                           y2.alias("__d_y2"), m2.alias("__d_m2"), d2.alias("__d_d2"))
+    first = [F.col(c) for c in ("__d_y1", "__d_m1", "__d_d1")]
+    second = [F.col(c) for c in ("__d_y2", "__d_m2", "__d_d2")]
+    staged = staged.withColumn(out_col, F.when(is_calendar_date(*first), F.make_date(*first))
+                               .when(is_calendar_date(*second), F.make_date(*second)))
+    return staged.drop(*[c for c in staged.columns if c.startswith("__d_")])

@@ -108,24 +108,32 @@ def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
 
 
 def annotate(raw: DataFrame, day_first: bool = False) -> DataFrame:
-    """Add typed canonical values and the reason a row is left out (null when kept)."""
+    """Add typed canonical values and the reason a row is left out (null when kept).
+
+    The typed values leave through a one-row ``inline`` generator. Catalyst pushes
+    a filter through a projection by copying the projected expressions into it,
+    so without that step every later filter on ``reason`` would parse numbers and
+    dates a second time inside one oversized generated method; a generator keeps
+    such filters above it, and parsing runs once per row.
+    """
     typed = with_lenient_number(raw, "raw_price", "price")
     typed = with_lenient_number(typed, "raw_quantity", "_qty")
     typed = with_sale_date(typed, "raw_date", "event_time", day_first)
-    return typed.select(
-        *raw.columns,
+    quantity = F.coalesce(F.col("_qty"), F.lit(1.0))
+    values = F.struct(
         present(F.col("raw_order_id")).alias("order_id"),
         normalize_product(F.col("raw_product")).alias("product"),
-        "price",
+        F.col("price"),
         F.col("_qty").isNull().alias("quantity_defaulted"),
-        F.coalesce(F.col("_qty"), F.lit(1.0)).alias("quantity"),
-        "event_time",
-        (F.col("price") * F.coalesce(F.col("_qty"), F.lit(1.0))).alias("revenue"),
+        quantity.alias("quantity"),
+        F.col("event_time"),
+        (F.col("price") * quantity).alias("revenue"),
         F.when(F.col("blank"), F.lit(None).cast("string"))
         .when(F.col("too_many_fields"), F.lit(REJECT_TOO_MANY_FIELDS))
         .when(F.col("price").isNull(), F.lit(REJECT_BAD_PRICE))
         .when(F.col("event_time").isNull(), F.lit(REJECT_BAD_DATE)).alias("reason"),
     )
+    return typed.select(*raw.columns, F.inline(F.array(values)))
 
 
 def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed,
