@@ -111,3 +111,21 @@ def approx_distinct_orders(lines: DataFrame, key: str, rsd: float = 0.01) -> Dat
     standard deviation. Groups whose lines carry no id give 0.
     """
     return lines.groupBy(key).agg(F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"))
+
+
+def late_lines(lines: DataFrame, max_delay_days: int = 7) -> Column:
+    """True for a line whose sale day is more than ``max_delay_days`` before its file arrived."""
+    return F.col("event_time") < F.date_sub(F.to_date("received_at"), max_delay_days)
+
+
+def late_order_lines(lines: DataFrame, max_delay_days: int = 7) -> DataFrame:
+    """Late lines per channel and arrival day: count, revenue, oldest sale day and its delay.
+
+    ``lines`` are canonical lines with their file's ``received_at``.
+    """
+    late = lines.where(late_lines(lines, max_delay_days)).withColumn("received_day", F.to_date("received_at"))
+    return (late.groupBy("source", "received_day")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("late_lines"),
+                 _sum("revenue").alias("late_revenue"),
+                 F.min("event_time").alias("oldest_event_day"))
+            .withColumn("max_delay_days", F.datediff("received_day", "oldest_event_day").cast("int")))

@@ -8,6 +8,7 @@ location every executor can reach, never a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,13 +35,20 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
-    path = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    """The shared folder for job outputs.
+
+    ``spark.checkpoint.dir`` when the cluster names one, else the context's
+    checkpoint folder. Only a local-mode session with neither gets a fresh
+    scratch folder of its own; on a cluster that is an error, since a
+    machine-local folder is not visible to other executors.
+    """
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a shared folder for the job outputs")
-    return path
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
