@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 # CSV reader with default NA handling would.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None")
 
-# Outer white space in the Unicode sense (spaces, tabs, no-break spaces, ...),
-# plus the ASCII separators 0x1C-0x1F that Python's str.strip also removes.
-_OUTER_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
+# White space in the Unicode sense (the White_Space property: tabs, line
+# breaks, spaces, no-break spaces, the typographic spaces U+2000-U+200A, ...),
+# plus the separators U+001C-U+001F, which str.strip also removes.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # A comma with a digit before it and exactly three digits after it, those
 # digits followed by a non-word character or the end of the text: the
@@ -24,8 +27,8 @@ THOUSANDS_COMMA = r"(?U)(?<=\d),(?=\d{3}\b)"
 
 
 def strip_outer_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only removes ASCII spaces)."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove leading and trailing Unicode white space (``trim`` only removes the space character)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_missing(c: Column) -> Column:
@@ -39,8 +42,11 @@ def present(c: Column) -> Column:
 
 
 def repair_thousands(c: Column) -> Column:
-    """Delete thousands-separator commas, all matches at once on the original text."""
-    return F.regexp_replace(c, THOUSANDS_COMMA, "")
+    """Delete thousands-separator commas, all matches at once on the original text.
+
+    Texts without a comma skip the regular expression.
+    """
+    return F.when(F.instr(c, ",") > 0, F.regexp_replace(c, THOUSANDS_COMMA, "")).otherwise(c)
 
 
 def normalize_product(c: Column) -> Column:

@@ -27,8 +27,11 @@ _BLANK_LINE = r"(?U)^\s*$"
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw field texts of one CSV line (quotes still in place)."""
-    return F.split(line, _UNQUOTED_COMMA, -1)
+    """Array of raw field texts of one CSV line (quotes still in place).
+
+    Lines without a double quote, the common case, split on every comma.
+    """
+    return F.when(F.instr(line, '"') > 0, F.split(line, _UNQUOTED_COMMA, -1)).otherwise(F.split(line, ",", -1))
 
 
 def is_blank(line: Column) -> Column:
