@@ -2,9 +2,10 @@
 
 :func:`run_forecast` wires the operators once for a series (or one series per
 key) and returns every intermediate as a DataFrame. With ``persist_dir`` the
-feature table, the fitted models and the predictions are written there and read
-back, which both persists them for users and cuts the lineage so later outputs
-do not recompute the chain.
+daily series, the feature table, the fitted models and the predictions are
+written there and read back, which both persists them for users and cuts the
+lineage: the fact-sized ingestion behind the series runs once, however many
+outputs branch from it.
 """
 
 from __future__ import annotations
@@ -48,9 +49,15 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def run_forecast(series: DataFrame, keys: Sequence[str] = (), causal: bool = False,
-                 persist_dir: str | None = None) -> Forecast:
-    """Build features, fit the revenue model per key and backtest it with the baseline."""
+                 persist_dir: str | None = None, persist_model: bool = True) -> Forecast:
+    """Build features, fit the revenue model per key and backtest it with the baseline.
+
+    With ``persist_model=False`` only the series and features are written; the
+    model and predictions stay lazy and cost nothing unless used.
+    """
     series, kcols = FC.with_series_key(series, keys)
+    if persist_dir:
+        series = write_table(series, os.path.join(persist_dir, "series"))
     features = FT.time_series_features(series, kcols)
     if persist_dir:
         features = write_table(features, os.path.join(persist_dir, "features"))
@@ -59,10 +66,10 @@ def run_forecast(series: DataFrame, keys: Sequence[str] = (), causal: bool = Fal
     model_rows = FC.model_inputs(features, kcols, causal=causal)
     split = FC.chronological_split(model_rows, kcols)
     model = FC.fit_linear(split, kcols, inputs)
-    if persist_dir:
+    if persist_dir and persist_model:
         model = write_table(model, os.path.join(persist_dir, "model"))
     predicted = FC.predict(split, model, kcols, inputs)
-    if persist_dir:
+    if persist_dir and persist_model:
         predicted = write_table(predicted, os.path.join(persist_dir, "predicted"))
     metrics = FC.regression_metrics(predicted, kcols)
     ma_forecast = FC.moving_average_forecast(features, kcols)

@@ -245,23 +245,29 @@ def feature_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- forecast
 
 def _forecast(spark: SparkSession, tables_dir: str, job: str, keys=(), causal: bool = False,
-              persist: bool = False) -> Forecast:
+              persist: bool = True) -> Forecast:
+    """The forecast chain for one job.
+
+    Jobs whose outputs branch (fit, predictions, baseline) write the series,
+    features, model and predictions under a fresh run folder, so ingestion runs
+    once; single-branch jobs (``persist=False``) stay one lazy plan.
+    """
     out = run_dir(spark, job) if persist else None
     return run_forecast(_series(spark, tables_dir, keys), keys, causal=causal, persist_dir=out)
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "model_inputs")
+    f = _forecast(spark, tables_dir, "model_inputs", persist=False)
     return f.public(f.model_rows).orderBy("date")
 
 
 def history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "history_check")
+    f = _forecast(spark, tables_dir, "history_check", persist=False)
     return f.public(f.history)
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "chronological_split")
+    f = _forecast(spark, tables_dir, "chronological_split", persist=False)
     return f.public(f.split.select(*f.kcols, "date", "day_index", "split")).orderBy("date")
 
 
@@ -272,13 +278,13 @@ def feature_standardization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the fitted model; the model and its standardisation are persisted."""
-    f = _forecast(spark, tables_dir, "train_revenue_model", persist=True)
+    f = _forecast(spark, tables_dir, "train_revenue_model")
     return f.public(FC.coefficients(f.model, f.kcols, f.inputs).drop("target_std"))
 
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out days with predictions; written to the shared folder."""
-    f = _forecast(spark, tables_dir, "test_predictions", persist=True)
+    f = _forecast(spark, tables_dir, "test_predictions")
     tests = f.public(FC.test_predictions(f.predicted, f.kcols))
     return write_table(tests, os.path.join(run_dir(spark, "test_predictions"), "test_predictions")).orderBy("date")
 
@@ -290,7 +296,7 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def causal_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of the leak-free model (inputs known before the day); the model is persisted."""
-    f = _forecast(spark, tables_dir, "causal_revenue_model", causal=True, persist=True)
+    f = _forecast(spark, tables_dir, "causal_revenue_model", causal=True)
     return f.public(f.metrics)
 
 
@@ -316,19 +322,19 @@ def target_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def moving_average_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The baseline backtest, written to the shared folder and read back."""
-    f = _forecast(spark, tables_dir, "moving_average_forecast")
+    f = _forecast(spark, tables_dir, "moving_average_forecast", persist=False)
     path = os.path.join(run_dir(spark, "moving_average_forecast"), "ma_forecast")
     return write_table(f.public(f.ma_forecast), path).orderBy("date")
 
 
 def moving_average_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "moving_average_metrics")
+    f = _forecast(spark, tables_dir, "moving_average_metrics", persist=False)
     return f.public(f.ma_metrics)
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole forecast from the feeds in one row; features, model and predictions are persisted."""
-    f = _forecast(spark, tables_dir, "forecast_backtest", persist=True)
+    f = _forecast(spark, tables_dir, "forecast_backtest")
     return f.public(backtest(f))
 
 
@@ -354,21 +360,21 @@ def product_time_series_features(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def product_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _forecast(spark, tables_dir, "product_history_check", PRODUCT).history
+    return _forecast(spark, tables_dir, "product_history_check", PRODUCT, persist=False).history
 
 
 def product_revenue_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and test scores of one model per eligible product; the models are persisted."""
-    return _forecast(spark, tables_dir, "product_revenue_models", PRODUCT, persist=True).metrics
+    return _forecast(spark, tables_dir, "product_revenue_models", PRODUCT).metrics
 
 
 def product_moving_average_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _forecast(spark, tables_dir, "product_moving_average_backtest", PRODUCT).ma_metrics
+    return _forecast(spark, tables_dir, "product_moving_average_backtest", PRODUCT, persist=False).ma_metrics
 
 
 def product_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every eligible product's held-out days scored by its own model; written to the shared folder."""
-    f = _forecast(spark, tables_dir, "product_test_predictions", PRODUCT, persist=True)
+    f = _forecast(spark, tables_dir, "product_test_predictions", PRODUCT)
     path = os.path.join(run_dir(spark, "product_test_predictions"), "test_predictions")
     return write_table(FC.test_predictions(f.predicted, f.kcols), path)
 
@@ -380,7 +386,7 @@ def product_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One backtest summary row per product, written to the shared folder."""
-    f = _forecast(spark, tables_dir, "product_forecast_backtest", PRODUCT, persist=True)
+    f = _forecast(spark, tables_dir, "product_forecast_backtest", PRODUCT)
     path = os.path.join(run_dir(spark, "product_forecast_backtest"), "backtest")
     return write_table(backtest(f), path)
 
