@@ -42,19 +42,20 @@ def column_headers(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in DELIVERY_COLUMNS]
 
 
-def text_headers(lines: DataFrame) -> list[str]:
-    """Header fields of a raw-line export: line 1 of its files.
+def header_line(lines: DataFrame) -> str | None:
+    """The text of one header line (line 1 of some file) of a raw-line export.
 
-    All files of one feed share a header; a feed whose files disagree cannot be
-    mapped with one projection, so that is an error. Only the distinct header
-    lines (one per layout) are fetched.
+    ``limit(1)`` lets Spark stop at the first match instead of scanning every
+    file; that all files share this header is checked during ingestion itself.
     """
-    header_lines = (lines.where(F.col("line_no") == 1).select("line").distinct().limit(2).collect())
-    if not header_lines:
-        return []
-    if len(header_lines) > 1:
-        raise ValueError("the files of a raw-line feed have different header lines")
-    return next(csv.reader([header_lines[0][0]]))
+    first = lines.where(F.col("line_no") == 1).select("line").limit(1).collect()
+    return first[0][0] if first else None
+
+
+def text_headers(lines: DataFrame) -> list[str]:
+    """Header fields of a raw-line export (from :func:`header_line`), empty if it has none."""
+    line = header_line(lines)
+    return next(csv.reader([line])) if line is not None else []
 
 
 def header_report(spark: SparkSession, feeds_headers: Mapping[str, Sequence[str]],

@@ -87,9 +87,17 @@ def columnar_rows(df: DataFrame, feed: Feed, mapping: Mapping[str, str | None])
 
 def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
               mapping: Mapping[str, str | None]) -> DataFrame:
-    """Raw texts of a raw-CSV-line export: header lines skipped, fields split and repaired."""
-    data = lines.where(F.col("line_no") != 1)
-    parsed = parse_lines(data.withColumn("blank", is_blank(F.col("line"))), n_fields=len(headers))
+    """Raw texts of a raw-CSV-line export: header lines skipped, fields split and repaired.
+
+    Every file's line 1 must carry the same header fields: a file with another
+    layout cannot be mapped with this projection, so it fails the job.
+    """
+    parsed = parse_lines(lines.withColumn("blank", is_blank(F.col("line"))), n_fields=len(headers))
+    other_layout = F.raise_error(F.concat(F.lit(f"feed '{feed.source}': file "), F.col("file_name"),
+                                          F.lit(" has a different header line")))
+    expected = F.array(*[F.lit(h) for h in headers])
+    same_header = F.when(F.col("fields") == expected, F.lit(False)).otherwise(other_layout.cast("boolean"))
+    parsed = parsed.where((F.col("line_no") != 1) | same_header)
     index = {h: i for i, h in reversed(list(enumerate(headers)))}
 
     def get(h: str) -> Column:

@@ -82,3 +82,11 @@ def test_header_only_feed_is_empty_with_canonical_schema(spark):
     df = market_feed(spark).where(F.col("line_no") == 1)
     lines = IG.canonical_lines(IG.feed_rows_from(df, MARKET, ALIASES).rows)
     assert lines.count() == 0 and lines.columns == list(IG.CANONICAL_COLUMNS)
+
+
+def test_raw_line_file_with_another_header_fails(spark):
+    df = market_feed(spark)
+    other = spark.createDataFrame([("market/f2.csv", 1, "order,item,cost,qty,timestamp,user", ARRIVAL)], df.schema)
+    fr = IG.feed_rows_from(df.unionByName(other), MARKET, ALIASES, ["id", "item", "cost", "qty", "timestamp", "user"])
+    with pytest.raises(Exception, match="different header line"):
+        IG.canonical_lines(fr.rows).count()
