@@ -137,3 +137,13 @@ def with_sale_date(df: DataFrame, source_col: str, out_col: str, day_first: bool
     staged = staged.withColumn(out_col, F.when(is_calendar_date(*first), F.make_date(*first))
                                .when(is_calendar_date(*second), F.make_date(*second)))
     return staged.drop(*[c for c in staged.columns if c.startswith("__d_")])
+
+
+def format_day(c: Column) -> Column:
+    """A date as ``dd-mm-yyyy`` text, the day format of exported reports."""
+    return F.date_format(c, "dd-MM-yyyy")
+
+
+def parse_day_text(c: Column) -> Column:
+    """Read ``d-m-yyyy`` day text (day first) back as a date; null when it is not one."""
+    return F.when(c.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(c, "d-M-yyyy"))

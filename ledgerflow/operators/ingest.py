@@ -97,7 +97,8 @@ def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
                                           F.lit(" has a different header line")))
     expected = F.array(*[F.lit(h) for h in headers])
     same_header = F.when(F.col("fields") == expected, F.lit(False)).otherwise(other_layout.cast("boolean"))
-    parsed = parsed.where((F.col("line_no") != 1) | same_header)
+    is_header = F.coalesce(F.col("line_no") == 1, F.lit(False))
+    parsed = parsed.where(~is_header | same_header)
     index = {h: i for i, h in reversed(list(enumerate(headers)))}
 
     def get(h: str) -> Column:

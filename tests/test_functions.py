@@ -81,3 +81,13 @@ def test_round2_is_half_even_after_scaling(spark):
     got = [r["r"] for r in df.select(round2(F.col("x")).alias("r")).collect()]
     assert got == [0.12, 1.01, 0.0, 98.4, None]
     assert str(got[2]) == "0.0"
+
+
+def test_day_text_round_trip(spark):
+    from ledgerflow.functions.dates import format_day, parse_day_text
+    df = spark.createDataFrame([(dt.date(2024, 3, 4),), (dt.date(2023, 12, 31),), (None,)], "d date")
+    out = df.select(format_day(F.col("d")).alias("t")).select("t", parse_day_text(F.col("t")).alias("back"))
+    assert [tuple(r) for r in out.collect()] == [("04-03-2024", dt.date(2024, 3, 4)),
+                                                  ("31-12-2023", dt.date(2023, 12, 31)), (None, None)]
+    bad = spark.createDataFrame([("31-02-2024",), ("2024-03-04",), ("4-3-2024",)], "t string")
+    assert [r[0] for r in bad.select(parse_day_text(F.col("t"))).collect()] == [None, None, dt.date(2024, 3, 4)]
