@@ -53,14 +53,15 @@ def calendar_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Month start means day 1-5 and month end day 25 or later.
     """
     d = F.col("date")
-    return (series
-            .withColumn("day_index", (F.row_number().over(_w(keys)) - 1).cast("int"))
-            .withColumn("day_of_week", F.weekday(d).cast("int"))
-            .withColumn("day_of_month", F.dayofmonth(d).cast("int"))
-            .withColumn("month", F.month(d).cast("int"))
-            .withColumn("is_weekend", (F.weekday(d) >= 5).cast("int"))
-            .withColumn("is_month_start", (F.dayofmonth(d) <= 5).cast("int"))
-            .withColumn("is_month_end", (F.dayofmonth(d) >= 25).cast("int")))
+    return series.select(
+        "*",
+        (F.row_number().over(_w(keys)) - 1).cast("int").alias("day_index"),
+        F.weekday(d).cast("int").alias("day_of_week"),
+        F.dayofmonth(d).cast("int").alias("day_of_month"),
+        F.month(d).cast("int").alias("month"),
+        (F.weekday(d) >= 5).cast("int").alias("is_weekend"),
+        (F.dayofmonth(d) <= 5).cast("int").alias("is_month_start"),
+        (F.dayofmonth(d) >= 25).cast("int").alias("is_month_end"))
 
 
 def back_filled_lag(c: str, k: int, keys: Sequence[str]) -> Column:
@@ -75,24 +76,21 @@ def back_filled_lag(c: str, k: int, keys: Sequence[str]) -> Column:
 
 
 def lag_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    out = series
-    for k in LAGS:
-        out = (out.withColumn(f"lag_revenue_{k}", back_filled_lag("daily_revenue", k, keys))
-               .withColumn(f"lag_orders_{k}", back_filled_lag("daily_orders", k, keys)))
-    return out
+    return series.select("*", *[back_filled_lag(src, k, keys).alias(f"lag_{name}_{k}") for k in LAGS
+                                for name, src in (("revenue", "daily_revenue"), ("orders", "daily_orders"))])
 
 
 def rolling_stats(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Means of revenue and orders and the sample deviation of revenue over each day
     and up to ``w - 1`` days before it; the deviation of a single value is 0."""
-    out = series
+    cols = []
     for days in ROLLING_WINDOWS:
         frame = _w(keys).rowsBetween(-(days - 1), 0)
-        out = (out.withColumn(f"rolling_mean_revenue_{days}", F.avg("daily_revenue").over(frame))
-               .withColumn(f"rolling_std_revenue_{days}",
-                           F.coalesce(F.stddev_samp("daily_revenue").over(frame), F.lit(0.0)))
-               .withColumn(f"rolling_mean_orders_{days}", F.avg("daily_orders").over(frame)))
-    return out
+        cols += [F.avg("daily_revenue").over(frame).alias(f"rolling_mean_revenue_{days}"),
+                 F.coalesce(F.stddev_samp("daily_revenue").over(frame), F.lit(0.0))
+                 .alias(f"rolling_std_revenue_{days}"),
+                 F.avg("daily_orders").over(frame).alias(f"rolling_mean_orders_{days}")]
+    return series.select("*", *cols)
 
 
 def ema(series: DataFrame, value: str, out: str, keys: Sequence[str] = (), span: int = EMA_SPAN,
@@ -112,19 +110,18 @@ def ema(series: DataFrame, value: str, out: str, keys: Sequence[str] = (), span:
     carry = r ** block_rows
     w = _w(keys)
     idx = F.row_number().over(w) - 1
-    staged = (series
-              .withColumn("__ema_idx", idx)
-              .withColumn("__ema_block", F.floor(F.col("__ema_idx") / block_rows))
-              .withColumn("__ema_pos", F.col("__ema_idx") - F.col("__ema_block") * block_rows))
+    staged = series.select("*", idx.alias("__ema_idx"))
+    staged = staged.select("*", F.floor(F.col("__ema_idx") / block_rows).alias("__ema_block"),
+                           (F.col("__ema_idx") % block_rows).alias("__ema_pos"))
     # The first value enters with weight 1 instead of a.
     x = F.when(F.col("__ema_idx") == 0, F.col(value) / a).otherwise(F.col(value))
     in_block = Window.partitionBy(*keys, "__ema_block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     local = F.lit(a) * F.pow(F.lit(r), F.col("__ema_pos")) * F.sum(x * F.pow(F.lit(r), -F.col("__ema_pos"))).over(in_block)
-    staged = staged.withColumn("__ema_local", local)
+    staged = staged.select("*", local.alias("__ema_local"))
     block_end = F.when(F.col("__ema_pos") == block_rows - 1, F.col("__ema_local"))
     ends = F.collect_list(block_end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     carried = F.aggregate(ends, F.lit(0.0), lambda acc, v: acc * F.lit(carry) + v)
-    staged = staged.withColumn(out, F.pow(F.lit(r), F.col("__ema_pos") + 1) * carried + F.col("__ema_local"))
+    staged = staged.select("*", (F.pow(F.lit(r), F.col("__ema_pos") + 1) * carried + F.col("__ema_local")).alias(out))
     return staged.drop("__ema_idx", "__ema_block", "__ema_pos", "__ema_local")
 
 
@@ -134,10 +131,10 @@ def change_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Both are 0 on the first day; the percentage is 0 when the previous day is 0.
     """
     prev = F.lag("daily_revenue", 1).over(_w(keys))
-    return (series
-            .withColumn("revenue_change_1d", F.coalesce(F.col("daily_revenue") - prev, F.lit(0.0)))
-            .withColumn("revenue_pct_change_1d",
-                        F.coalesce((F.try_divide(F.col("daily_revenue"), prev) - 1) * 100, F.lit(0.0))))
+    return series.select(
+        "*",
+        F.coalesce(F.col("daily_revenue") - prev, F.lit(0.0)).alias("revenue_change_1d"),
+        F.coalesce((F.try_divide(F.col("daily_revenue"), prev) - 1) * 100, F.lit(0.0)).alias("revenue_pct_change_1d"))
 
 
 def rolling_trend(series: DataFrame, keys: Sequence[str] = (), days: int = TREND_DAYS) -> DataFrame:
@@ -152,8 +149,8 @@ def rolling_trend(series: DataFrame, keys: Sequence[str] = (), days: int = TREND
     terms = [F.lit(p - centre) * F.lag("daily_revenue", days - 1 - p).over(w)
              for p in range(days) if p != centre]
     slope = sum(terms[1:], terms[0]) / F.lit(denom)
-    return series.withColumn("revenue_trend_7d",
-                             F.when(F.row_number().over(w) >= days, slope).otherwise(F.lit(0.0)))
+    return series.select("*", F.when(F.row_number().over(w) >= days, slope).otherwise(F.lit(0.0))
+                         .alias("revenue_trend_7d"))
 
 
 def time_series_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -154,28 +154,36 @@ def fit_linear(split_rows: DataFrame, kcols: Sequence[str], inputs: Sequence[str
     ``intercept`` and, for every input ``x``, ``mean__x``, ``scale__x`` and ``coef__x``.
     """
     p = len(inputs)
-    train = split_rows.where(F.col("split") == "train")
-    part = Window.partitionBy(*kcols)
-    staged = train.withColumn("_n", F.count(F.lit(1)).over(part)).withColumn("_ym", F.avg(TARGET).over(part))
-    for i, c in enumerate(inputs):
-        mean, var = F.avg(c).over(part), F.var_pop(c).over(part)
-        staged = staged.withColumn(f"_m{i}", mean).withColumn(f"_v{i}", var)
-    for i, c in enumerate(inputs):
-        n, m, v = F.col("_n"), F.col(f"_m{i}"), F.col(f"_v{i}")
-        constant = v <= n * _EPS * v + (n * m * _EPS) ** 2
-        staged = staged.withColumn(f"_s{i}", F.when(constant, F.lit(1.0)).otherwise(F.sqrt(v)))
-        staged = staged.withColumn(f"_z{i}", (F.col(c) - m) / F.col(f"_s{i}"))
-    staged = staged.withColumn("_yc", F.col(TARGET) - F.col("_ym"))
-
-    aggs = [F.count(F.lit(1)).cast("bigint").alias("n_train"),
-            F.first("_ym").alias("target_mean"),
-            F.stddev_samp(TARGET).alias("target_std"),
-            F.sum("_yc").alias("_syc")]
-    aggs += [F.first(f"_m{i}").alias(f"mean__{c}") for i, c in enumerate(inputs)]
-    aggs += [F.first(f"_s{i}").alias(f"scale__{c}") for i, c in enumerate(inputs)]
-    aggs += [F.sum(f"_z{i}").alias(f"_sz{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"_z{i}") * F.col("_yc")).alias(f"_zy{i}") for i in range(p)]
-    aggs += [F.sum(F.col(f"_z{i}") * F.col(f"_z{j}")).alias(f"_g{i}_{j}") for i, j in _gram_terms(inputs)]
+    cols = list(inputs)
+    train = split_rows.where(F.col("split") == "train").select(*kcols, TARGET, *cols)
+    # The many expressions below are written as SQL text: one JVM call each
+    # instead of one per operator keeps building the plan fast.
+    over = "OVER (PARTITION BY " + ", ".join(f"`{k}`" for k in kcols) + ")"
+    # Per-key training statistics as whole-partition window aggregates (one Window operator).
+    staged = train.selectExpr(
+        "*", f"count(1) {over} AS _n", f"avg(`{TARGET}`) {over} AS _ym",
+        *[f"avg(`{c}`) {over} AS _m{i}" for i, c in enumerate(cols)],
+        *[f"var_pop(`{c}`) {over} AS _v{i}" for i, c in enumerate(cols)])
+    # A constant input (variance within rounding of 0) is scaled by 1.
+    staged = staged.selectExpr(
+        *[f"`{k}`" for k in kcols], f"`{TARGET}`", *[f"`{c}`" for c in cols], "_ym",
+        *[f"_m{i}" for i in range(p)],
+        *[f"CASE WHEN _v{i} <= _n * {_EPS!r} * _v{i} + POW(_n * _m{i} * {_EPS!r}, 2) THEN 1.0D "
+          f"ELSE sqrt(_v{i}) END AS _s{i}" for i in range(p)])
+    staged = staged.selectExpr(
+        *[f"`{k}`" for k in kcols], f"`{TARGET}`", "_ym", *[f"_m{i}" for i in range(p)],
+        *[f"_s{i}" for i in range(p)],
+        *[f"(`{c}` - _m{i}) / _s{i} AS _z{i}" for i, c in enumerate(cols)],
+        f"`{TARGET}` - _ym AS _yc")
+
+    aggs = ["CAST(count(1) AS BIGINT) AS n_train", "first(_ym) AS target_mean",
+            f"stddev_samp(`{TARGET}`) AS target_std", "sum(_yc) AS _syc"]
+    aggs += [f"first(_m{i}) AS `mean__{c}`" for i, c in enumerate(inputs)]
+    aggs += [f"first(_s{i}) AS `scale__{c}`" for i, c in enumerate(inputs)]
+    aggs += [f"sum(_z{i}) AS _sz{i}" for i in range(p)]
+    aggs += [f"sum(_z{i} * _yc) AS _zy{i}" for i in range(p)]
+    aggs += [f"sum(_z{i} * _z{j}) AS _g{i}_{j}" for i, j in _gram_terms(inputs)]
+    aggs = [F.expr(a) for a in aggs]
     sums = staged.groupBy(*kcols).agg(*aggs)
 
     key_fields = [f for f in sums.schema.fields if f.name in kcols]
@@ -255,10 +263,8 @@ def top_features(model: DataFrame, kcols: Sequence[str], inputs: Sequence[str],
 def predict(split_rows: DataFrame, model: DataFrame, kcols: Sequence[str], inputs: Sequence[str]) -> DataFrame:
     """Add ``predicted`` to each modelling row from its key's model (not clipped)."""
     joined = split_rows.join(model, on=list(kcols), how="inner")
-    pred = F.col("intercept")
-    for c in inputs:
-        pred = pred + F.col(f"coef__{c}") * ((F.col(c) - F.col(f"mean__{c}")) / F.col(f"scale__{c}"))
-    return joined.select(*split_rows.columns, pred.alias("predicted"))
+    terms = " + ".join(f"`coef__{c}` * ((`{c}` - `mean__{c}`) / `scale__{c}`)" for c in inputs)
+    return joined.select(*split_rows.columns, F.expr(f"intercept + {terms}").alias("predicted"))
 
 
 def test_predictions(predicted: DataFrame, kcols: Sequence[str]) -> DataFrame:
