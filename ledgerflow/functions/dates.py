@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.stages import apply_stages
 from ledgerflow.functions.text import strip_outer_space
 
 _TIME_24 = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
@@ -116,27 +117,34 @@ def parse_mixed_date(c: Column, day_first: bool = False) -> Column:
     return date_from_parts(nums, month, kind, day_first)
 
 
-def with_sale_date(df: DataFrame, source_col: str, out_col: str, day_first: bool = False) -> DataFrame:
-    """Add ``out_col``, the date read from ``source_col``, in small projection stages.
+def sale_date_stages(source_col: str, out_col: str, day_first: bool = False) -> list[list[Column]]:
+    """:func:`parse_mixed_date` as projection stages: trim; classify; digit runs and
+    month word; candidate (year, month, day) integers; one validated ``make_date``.
 
-    Each stage is a projection over the previous one's columns: trim; classify;
-    digit runs and month word; candidate (year, month, day) integers; one
-    validated ``make_date``. Every regular expression runs once per row and the
-    generated code stays compact.
+    Each stage refers only to earlier stages' columns, so every regular
+    expression runs once per row and the generated code stays compact. Helper
+    columns start with ``__`` and are dropped by ``apply_stages``.
     """
-    staged = df.withColumn("__d_text", strip_outer_space(F.col(source_col)))
-    staged = staged.withColumn("__d_kind", date_kind(F.col("__d_text")))
-    nums, month = date_parts(F.col("__d_text"), F.col("__d_kind"))
-    staged = staged.withColumn("__d_nums", nums).withColumn("__d_month", month)
-    (y1, m1, d1), (y2, m2, d2) = date_candidates(F.col("__d_nums"), F.col("__d_month"),
-                                                 F.col("__d_kind"), day_first)
-    staged = staged.select("*", y1.alias("__d_y1"), m1.alias("__d_m1"), d1.alias("__d_d1"),
-                           y2.alias("__d_y2"), m2.alias("__d_m2"), d2.alias("__d_d2"))
-    first = [F.col(c) for c in ("__d_y1", "__d_m1", "__d_d1")]
-    second = [F.col(c) for c in ("__d_y2", "__d_m2", "__d_d2")]
-    staged = staged.withColumn(out_col, F.when(is_calendar_date(*first), F.make_date(*first))
-                               .when(is_calendar_date(*second), F.make_date(*second)))
-    return staged.drop(*[c for c in staged.columns if c.startswith("__d_")])
+    p = f"__date_{out_col}_"
+    text, kind, nums, month = (F.col(p + n) for n in ("text", "kind", "nums", "month"))
+    parts = date_parts(text, kind)
+    (y1, m1, d1), (y2, m2, d2) = date_candidates(nums, month, kind, day_first)
+    first = [F.col(p + n) for n in ("y1", "m1", "d1")]
+    second = [F.col(p + n) for n in ("y2", "m2", "d2")]
+    return [
+        [strip_outer_space(F.col(source_col)).alias(p + "text")],
+        [date_kind(text).alias(p + "kind")],
+        [parts[0].alias(p + "nums"), parts[1].alias(p + "month")],
+        [y1.alias(p + "y1"), m1.alias(p + "m1"), d1.alias(p + "d1"),
+         y2.alias(p + "y2"), m2.alias(p + "m2"), d2.alias(p + "d2")],
+        [F.when(is_calendar_date(*first), F.make_date(*first))
+         .when(is_calendar_date(*second), F.make_date(*second)).alias(out_col)],
+    ]
+
+
+def with_sale_date(df: DataFrame, source_col: str, out_col: str, day_first: bool = False) -> DataFrame:
+    """Add ``out_col``, the date read from ``source_col``, in small projection stages."""
+    return apply_stages(df, sale_date_stages(source_col, out_col, day_first))
 
 
 def format_day(c: Column) -> Column:

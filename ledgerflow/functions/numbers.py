@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.stages import apply_stages
 from ledgerflow.functions.text import is_missing, repair_thousands, strip_outer_space
 
 # A finite decimal literal: optional sign, digits with an optional point (or a
@@ -32,16 +33,21 @@ def round2(c: Column) -> Column:
     return F.rint(c * 100.0) / 100.0 + F.lit(0.0)
 
 
-def with_lenient_number(df: DataFrame, source_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``, :func:`lenient_number` of ``source_col``, in small projection stages.
+def lenient_number_stages(source_col: str, out_col: str) -> list[list[Column]]:
+    """:func:`lenient_number` as projection stages (cleaned text, value, finite value).
 
-    The cleaned text and the parsed value are separate projections, so each
-    regular expression runs once per row and the generated code stays compact.
+    Each stage only refers to columns of earlier stages, so every regular
+    expression runs once per row and the generated code stays compact. Helper
+    columns start with ``__`` and are dropped by :func:`apply_stages`.
     """
-    staged = df.withColumn("__num_text", F.when(~is_missing(F.col(source_col)),
-                                                repair_thousands(strip_outer_space(F.col(source_col)))))
-    staged = staged.withColumn("__num_value", F.when(F.col("__num_text").rlike(_DECIMAL_LITERAL),
-                                                     F.col("__num_text").try_cast("double")))
-    staged = staged.withColumn(out_col, F.when(F.abs(F.col("__num_value")) < F.lit(float("inf")),
-                                               F.col("__num_value")))
-    return staged.drop("__num_text", "__num_value")
+    src, text, value = F.col(source_col), f"__num_{out_col}_text", f"__num_{out_col}_value"
+    return [
+        [F.when(~is_missing(src), repair_thousands(strip_outer_space(src))).alias(text)],
+        [F.when(F.col(text).rlike(_DECIMAL_LITERAL), F.col(text).try_cast("double")).alias(value)],
+        [F.when(F.abs(F.col(value)) < F.lit(float("inf")), F.col(value)).alias(out_col)],
+    ]
+
+
+def with_lenient_number(df: DataFrame, source_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``, :func:`lenient_number` of ``source_col``, in small projection stages."""
+    return apply_stages(df, lenient_number_stages(source_col, out_col))

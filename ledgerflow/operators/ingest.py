@@ -35,8 +35,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import with_sale_date
-from ledgerflow.functions.numbers import with_lenient_number
+from ledgerflow.functions.dates import sale_date_stages
+from ledgerflow.functions.numbers import lenient_number_stages
+from ledgerflow.functions.stages import apply_stages
 from ledgerflow.functions.text import is_missing, normalize_product, present
 from ledgerflow.operators.harmonize import column_headers, resolve_headers, text_headers
 from ledgerflow.sources.csv_lines import is_blank, parse_lines
@@ -125,9 +126,9 @@ def annotate(raw: DataFrame, day_first: bool = False) -> DataFrame:
     dates a second time inside one oversized generated method; a generator keeps
     such filters above it, and parsing runs once per row.
     """
-    typed = with_lenient_number(raw, "raw_price", "price")
-    typed = with_lenient_number(typed, "raw_quantity", "_qty")
-    typed = with_sale_date(typed, "raw_date", "event_time", day_first)
+    typed = apply_stages(raw, lenient_number_stages("raw_price", "price"),
+                         lenient_number_stages("raw_quantity", "_qty"),
+                         sale_date_stages("raw_date", "event_time", day_first))
     quantity = F.coalesce(F.col("_qty"), F.lit(1.0))
     values = F.struct(
         present(F.col("raw_order_id")).alias("order_id"),
