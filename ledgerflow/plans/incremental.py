@@ -103,10 +103,16 @@ class OrderLinesTable:
         return self.spark.read.parquet(self.root)
 
     def applied_files(self) -> DataFrame:
-        rows = self._rows()
-        if rows is None:
+        """File names of the committed batches, from each batch's small manifest.
+
+        The manifest sits in a ``_files`` folder inside the batch folder, so it is
+        committed by the same rename and skipped by readers of the lines; reading
+        it costs one row per file, not a scan of the table.
+        """
+        batches = self._fs.numbered(self.PREFIX)
+        if not batches:
             return self.spark.createDataFrame([], "file_name string")
-        return rows.select("file_name").distinct()
+        return self.spark.read.parquet(*[f"{self.root}/{self.PREFIX}{b}/_files" for b in batches])
 
     def lines(self) -> DataFrame:
         """The canonical order lines with their ``file_name``."""
@@ -134,7 +140,9 @@ class OrderLinesTable:
         self._fs.mkdirs()
         staging = _staging_name()
         batch.write.parquet(f"{self.root}/{staging}")
-        files = self.spark.read.parquet(f"{self.root}/{staging}").select("file_name").distinct().count()
+        staged_files = self.spark.read.parquet(f"{self.root}/{staging}").select("file_name").distinct()
+        staged_files.write.parquet(f"{self.root}/{staging}/_files")
+        files = self.spark.read.parquet(f"{self.root}/{staging}/_files").count()
         if files == 0:
             return None
         done = self._fs.numbered(self.PREFIX)
