@@ -119,24 +119,39 @@ def parse_mixed_date(c: Column, day_first: bool = False) -> Column:
 
 def sale_date_stages(source_col: str, out_col: str, day_first: bool = False) -> list[list[Column]]:
     """:func:`parse_mixed_date` as projection stages: trim; classify; digit runs and
-    month word; candidate (year, month, day) integers; one validated ``make_date``.
+    month number; the runs as integers; candidate (year, month, day); one
+    validated ``make_date``.
 
     Each stage refers only to earlier stages' columns, so every regular
     expression runs once per row and the generated code stays compact. Helper
     columns start with ``__`` and are dropped by ``apply_stages``.
     """
     p = f"__date_{out_col}_"
-    text, kind, nums, month = (F.col(p + n) for n in ("text", "kind", "nums", "month"))
-    parts = date_parts(text, kind)
-    (y1, m1, d1), (y2, m2, d2) = date_candidates(nums, month, kind, day_first)
-    first = [F.col(p + n) for n in ("y1", "m1", "d1")]
-    second = [F.col(p + n) for n in ("y2", "m2", "d2")]
+
+    def c(name: str) -> Column:
+        return F.col(p + name)
+
+    parts = date_parts(c("text"), c("kind"))
+    kind = c("kind")
+    a, b, n3 = c("a"), c("b"), c("c")
+    year_last = F.when(c("c_len") == 2, n3 + 2000).otherwise(n3)
+    one, two = (b, a) if day_first else (a, b)
+    first = [c("y1"), c("m1"), c("d1")]
+    second = [c("y2"), c("m2"), c("d2")]
     return [
         [strip_outer_space(F.col(source_col)).alias(p + "text")],
-        [date_kind(text).alias(p + "kind")],
+        [date_kind(c("text")).alias(p + "kind")],
         [parts[0].alias(p + "nums"), parts[1].alias(p + "month")],
-        [y1.alias(p + "y1"), m1.alias(p + "m1"), d1.alias(p + "d1"),
-         y2.alias(p + "y2"), m2.alias(p + "m2"), d2.alias(p + "d2")],
+        [F.get(c("nums"), 0).try_cast("int").alias(p + "a"), F.get(c("nums"), 1).try_cast("int").alias(p + "b"),
+         F.get(c("nums"), 2).try_cast("int").alias(p + "c"), F.length(F.get(c("nums"), 2)).alias(p + "c_len")],
+        [F.when(kind == KIND_YEAR_FIRST, a).when(kind == KIND_YEAR_LAST, year_last)
+         .when(kind == KIND_MONTH_NAME, b).alias(p + "y1"),
+         F.when(kind == KIND_YEAR_FIRST, b).when(kind == KIND_YEAR_LAST, one)
+         .when(kind == KIND_MONTH_NAME, c("month")).alias(p + "m1"),
+         F.when(kind == KIND_YEAR_FIRST, n3).when(kind == KIND_YEAR_LAST, two)
+         .when(kind == KIND_MONTH_NAME, a).alias(p + "d1"),
+         # Only a numeric date with the year last has a second reading (day and month swapped).
+         F.when(kind == KIND_YEAR_LAST, year_last).alias(p + "y2"), two.alias(p + "m2"), one.alias(p + "d2")],
         [F.when(is_calendar_date(*first), F.make_date(*first))
          .when(is_calendar_date(*second), F.make_date(*second)).alias(out_col)],
     ]
