@@ -114,7 +114,8 @@ def history_check(series: DataFrame, kcols: Sequence[str]) -> DataFrame:
             .select(*kcols, "dense_days", "modelling_rows", "status"))
 
 
-def model_inputs(features: DataFrame, kcols: Sequence[str], causal: bool = False) -> DataFrame:
+def model_inputs(features: DataFrame, kcols: Sequence[str], causal: bool = False,
+                 target: str = TARGET) -> DataFrame:
     """Rows after the warm-up with the model inputs (non-finite values as 0) and the target."""
     inputs = CAUSAL_INPUTS if causal else MODEL_INPUTS
     df = features
@@ -123,7 +124,7 @@ def model_inputs(features: DataFrame, kcols: Sequence[str], causal: bool = False
         for c in SAME_DAY_INPUTS:
             df = df.withColumn(c, F.lag(c, 1).over(w))
     cols = [(F.col(c) if c in INT_INPUTS else zero_non_finite(F.col(c))).alias(c) for c in inputs]
-    return df.where(F.col("day_index") >= WARMUP_DAYS).select(*kcols, "date", *cols, TARGET)
+    return df.where(F.col("day_index") >= WARMUP_DAYS).select(*kcols, "date", *cols, target)
 
 
 def chronological_split(inputs: DataFrame, kcols: Sequence[str]) -> DataFrame:
@@ -147,7 +148,8 @@ def _gram_terms(inputs: Sequence[str]) -> list[tuple[int, int]]:
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
-def fit_linear(split_rows: DataFrame, kcols: Sequence[str], inputs: Sequence[str]) -> DataFrame:
+def fit_linear(split_rows: DataFrame, kcols: Sequence[str], inputs: Sequence[str],
+               target: str = TARGET) -> DataFrame:
     """Fit one standardised least-squares model per key on its 'train' rows.
 
     Returns one row per key: ``n_train``, ``target_mean``, ``target_std`` (sample),
@@ -155,29 +157,29 @@ def fit_linear(split_rows: DataFrame, kcols: Sequence[str], inputs: Sequence[str
     """
     p = len(inputs)
     cols = list(inputs)
-    train = split_rows.where(F.col("split") == "train").select(*kcols, TARGET, *cols)
+    train = split_rows.where(F.col("split") == "train").select(*kcols, target, *cols)
     # The many expressions below are written as SQL text: one JVM call each
     # instead of one per operator keeps building the plan fast.
     over = "OVER (PARTITION BY " + ", ".join(f"`{k}`" for k in kcols) + ")"
     # Per-key training statistics as whole-partition window aggregates (one Window operator).
     staged = train.selectExpr(
-        "*", f"count(1) {over} AS _n", f"avg(`{TARGET}`) {over} AS _ym",
+        "*", f"count(1) {over} AS _n", f"avg(`{target}`) {over} AS _ym",
         *[f"avg(`{c}`) {over} AS _m{i}" for i, c in enumerate(cols)],
         *[f"var_pop(`{c}`) {over} AS _v{i}" for i, c in enumerate(cols)])
     # A constant input (variance within rounding of 0) is scaled by 1.
     staged = staged.selectExpr(
-        *[f"`{k}`" for k in kcols], f"`{TARGET}`", *[f"`{c}`" for c in cols], "_ym",
+        *[f"`{k}`" for k in kcols], f"`{target}`", *[f"`{c}`" for c in cols], "_ym",
         *[f"_m{i}" for i in range(p)],
         *[f"CASE WHEN _v{i} <= _n * {_EPS!r} * _v{i} + POW(_n * _m{i} * {_EPS!r}, 2) THEN 1.0D "
           f"ELSE sqrt(_v{i}) END AS _s{i}" for i in range(p)])
     staged = staged.selectExpr(
-        *[f"`{k}`" for k in kcols], f"`{TARGET}`", "_ym", *[f"_m{i}" for i in range(p)],
+        *[f"`{k}`" for k in kcols], f"`{target}`", "_ym", *[f"_m{i}" for i in range(p)],
         *[f"_s{i}" for i in range(p)],
         *[f"(`{c}` - _m{i}) / _s{i} AS _z{i}" for i, c in enumerate(cols)],
-        f"`{TARGET}` - _ym AS _yc")
+        f"`{target}` - _ym AS _yc")
 
     aggs = ["CAST(count(1) AS BIGINT) AS n_train", "first(_ym) AS target_mean",
-            f"stddev_samp(`{TARGET}`) AS target_std", "sum(_yc) AS _syc"]
+            f"stddev_samp(`{target}`) AS target_std", "sum(_yc) AS _syc"]
     aggs += [f"first(_m{i}) AS `mean__{c}`" for i, c in enumerate(inputs)]
     aggs += [f"first(_s{i}) AS `scale__{c}`" for i, c in enumerate(inputs)]
     aggs += [f"sum(_z{i}) AS _sz{i}" for i in range(p)]
@@ -267,14 +269,14 @@ def predict(split_rows: DataFrame, model: DataFrame, kcols: Sequence[str], input
     return joined.select(*split_rows.columns, F.expr(f"intercept + {terms}").alias("predicted"))
 
 
-def test_predictions(predicted: DataFrame, kcols: Sequence[str]) -> DataFrame:
+def test_predictions(predicted: DataFrame, kcols: Sequence[str], target: str = TARGET) -> DataFrame:
     """Held-out days: actual, predicted, signed error and its percentage of the actual (2 dp)."""
-    err = F.col(TARGET) - F.col("predicted")
+    err = F.col(target) - F.col("predicted")
     return (predicted.where(F.col("split") == "test")
             .select(*kcols, "date", F.col("day_index").cast("int").alias("day_index"),
-                    F.col(TARGET).alias("actual_revenue"), F.col("predicted").alias("predicted_revenue"),
+                    F.col(target).alias("actual_revenue"), F.col("predicted").alias("predicted_revenue"),
                     err.alias("prediction_error"),
-                    round2(F.try_divide(err, F.col(TARGET)) * 100).alias("error_pct")))
+                    round2(F.try_divide(err, F.col(target)) * 100).alias("error_pct")))
 
 
 def sample_predictions(tests: DataFrame, kcols: Sequence[str], n: int = 10) -> DataFrame:
@@ -296,9 +298,9 @@ def error_metrics(y: Column, pred: Column) -> list[Column]:
             F.count_if(y == 0).cast("bigint").alias("mape_skipped")]
 
 
-def regression_metrics(predicted: DataFrame, kcols: Sequence[str]) -> DataFrame:
+def regression_metrics(predicted: DataFrame, kcols: Sequence[str], target: str = TARGET) -> DataFrame:
     """One row per key and split with MAE, RMSE, R squared, MAPE and skipped rows."""
-    return predicted.groupBy(*kcols, "split").agg(*error_metrics(F.col(TARGET), F.col("predicted")))
+    return predicted.groupBy(*kcols, "split").agg(*error_metrics(F.col(target), F.col("predicted")))
 
 
 def fit_verdict(metrics: DataFrame, kcols: Sequence[str]) -> DataFrame:
@@ -310,9 +312,10 @@ def fit_verdict(metrics: DataFrame, kcols: Sequence[str]) -> DataFrame:
                     .otherwise(F.lit("good")).alias("verdict")))
 
 
-def target_profile(inputs: DataFrame, split_rows: DataFrame, kcols: Sequence[str], n_features: int) -> DataFrame:
+def target_profile(inputs: DataFrame, split_rows: DataFrame, kcols: Sequence[str], n_features: int,
+                   target: str = TARGET) -> DataFrame:
     """Modelling rows, number of inputs, target range, mean and sample deviation, split sizes."""
-    y = F.col(TARGET)
+    y = F.col(target)
     prof = _by(inputs, kcols, F.count(F.lit(1)).cast("bigint").alias("modelling_rows"),
                F.min(y).alias("target_min"), F.max(y).alias("target_max"),
                F.avg(y).alias("target_mean"), F.stddev_samp(y).alias("target_std"))

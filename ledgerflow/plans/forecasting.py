@@ -26,6 +26,7 @@ class Forecast:
 
     kcols: list[str]
     inputs: tuple[str, ...]
+    target: str
     series: DataFrame
     features: DataFrame
     history: DataFrame
@@ -49,8 +50,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def run_forecast(series: DataFrame, keys: Sequence[str] = (), causal: bool = False,
-                 persist_dir: str | None = None, persist_model: bool = True) -> Forecast:
-    """Build features, fit the revenue model per key and backtest it with the baseline.
+                 persist_dir: str | None = None, persist_model: bool = True,
+                 target: str = FC.TARGET) -> Forecast:
+    """Build features, fit the model of ``target`` per key and backtest it with the baseline.
+
+    ``target`` is any numeric series column (daily revenue by default); result
+    columns keep their revenue names whatever the target.
 
     With ``persist_model=False`` only the series and features are written; the
     model and predictions stay lazy and cost nothing unless used.
@@ -63,18 +68,18 @@ def run_forecast(series: DataFrame, keys: Sequence[str] = (), causal: bool = Fal
         features = write_table(features, os.path.join(persist_dir, "features"))
     inputs = FC.CAUSAL_INPUTS if causal else FC.MODEL_INPUTS
     history = FC.history_check(series, kcols)
-    model_rows = FC.model_inputs(features, kcols, causal=causal)
+    model_rows = FC.model_inputs(features, kcols, causal=causal, target=target)
     split = FC.chronological_split(model_rows, kcols)
-    model = FC.fit_linear(split, kcols, inputs)
+    model = FC.fit_linear(split, kcols, inputs, target)
     if persist_dir and persist_model:
         model = write_table(model, os.path.join(persist_dir, "model"))
     predicted = FC.predict(split, model, kcols, inputs)
     if persist_dir and persist_model:
         predicted = write_table(predicted, os.path.join(persist_dir, "predicted"))
-    metrics = FC.regression_metrics(predicted, kcols)
-    ma_forecast = FC.moving_average_forecast(features, kcols)
+    metrics = FC.regression_metrics(predicted, kcols, target)
+    ma_forecast = FC.moving_average_forecast(features, kcols, target=target)
     ma_metrics = FC.moving_average_metrics(ma_forecast, kcols)
-    return Forecast(kcols, inputs, series, features, history, model_rows, split, model, predicted,
+    return Forecast(kcols, inputs, target, series, features, history, model_rows, split, model, predicted,
                     metrics, ma_forecast, ma_metrics)
 
 

@@ -285,7 +285,7 @@ def train_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out days with predictions; written to the shared folder."""
     f = _forecast(spark, tables_dir, "test_predictions")
-    tests = f.public(FC.test_predictions(f.predicted, f.kcols))
+    tests = f.public(FC.test_predictions(f.predicted, f.kcols, f.target))
     return write_table(tests, os.path.join(run_dir(spark, "test_predictions"), "test_predictions")).orderBy("date")
 
 
@@ -312,12 +312,12 @@ def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _forecast(spark, tables_dir, "sample_predictions")
-    return f.public(FC.sample_predictions(FC.test_predictions(f.predicted, f.kcols), f.kcols)).orderBy("date")
+    return f.public(FC.sample_predictions(FC.test_predictions(f.predicted, f.kcols, f.target), f.kcols)).orderBy("date")
 
 
 def target_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _forecast(spark, tables_dir, "target_profile")
-    return f.public(FC.target_profile(f.model_rows, f.split, f.kcols, len(f.inputs)))
+    return f.public(FC.target_profile(f.model_rows, f.split, f.kcols, len(f.inputs), f.target))
 
 
 def moving_average_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,7 +376,7 @@ def product_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every eligible product's held-out days scored by its own model; written to the shared folder."""
     f = _forecast(spark, tables_dir, "product_test_predictions", PRODUCT)
     path = os.path.join(run_dir(spark, "product_test_predictions"), "test_predictions")
-    return write_table(FC.test_predictions(f.predicted, f.kcols), path)
+    return write_table(FC.test_predictions(f.predicted, f.kcols, f.target), path)
 
 
 def product_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,7 +411,7 @@ def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     RP.weekly_summary(lines).write.mode("overwrite").parquet(os.path.join(out, "weekly_summary"))
     series = write_table(SR.daily_series(totals), os.path.join(out, "daily_series"))
     f = run_forecast(series, persist_dir=out)
-    FC.drop_series_key(FC.test_predictions(f.predicted, f.kcols)).write.mode("overwrite") \
+    FC.drop_series_key(FC.test_predictions(f.predicted, f.kcols, f.target)).write.mode("overwrite") \
         .parquet(os.path.join(out, "test_predictions"))
     f.public(f.ma_forecast).write.mode("overwrite").parquet(os.path.join(out, "ma_forecast"))
     return write_table(f.public(backtest(f)), os.path.join(out, "forecast_backtest"))

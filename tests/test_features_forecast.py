@@ -156,3 +156,17 @@ def test_moving_average_baseline(spark):
         (80.0, 30.0, 50.0, 62.5)]
     m = FC.moving_average_metrics(ma, k).first()
     assert (m["rows"], m["mae"], m["rmse"], m["mape"], m["mape_skipped"]) == (1, 50.0, 50.0, 62.5, 0)
+
+
+def test_fit_of_another_target(spark):
+    rng = np.random.default_rng(11)
+    rev = [float(x) for x in np.round(rng.gamma(2.0, 300.0, 60), 2)]
+    orders = [float(x) for x in rng.integers(1, 9, 60)]
+    f = run_forecast(_series(spark, rev, orders), target="daily_orders")
+    split = f.split.orderBy("date").toPandas()
+    train = split[split.split == "train"].rename(columns={"daily_orders": "daily_revenue"})
+    coef, icpt, ystd = _numpy_fit(train, f.inputs)
+    model = f.model.first()
+    np.testing.assert_allclose([model[f"coef__{c}"] for c in f.inputs], coef, atol=1e-6 * ystd)
+    tests = FC.test_predictions(f.predicted, f.kcols, f.target).toPandas()
+    assert tests.actual_revenue.tolist() == split[split.split == "test"].daily_orders.tolist()
