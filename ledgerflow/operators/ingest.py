@@ -204,6 +204,24 @@ def rejected_rows(rows: DataFrame) -> DataFrame:
                     F.when(~too_many, present(F.col("raw_date"))).alias("raw_date")))
 
 
+REJECT_COLUMNS = ("source", "file_name", "line_no", "reason", "raw_price", "raw_date")
+
+
+def ledger_rows(rows: DataFrame) -> DataFrame:
+    """Non-blank annotated rows with both the canonical values and the quarantine columns.
+
+    Writing this once, partitioned by ``kept``, gives the canonical lines and the
+    quarantine from a single pass over the feeds.
+    """
+    too_many = F.col("reason") == REJECT_TOO_MANY_FIELDS
+    rejected = F.col("reason").isNotNull() & ~too_many
+    return (rows.where(~F.col("blank"))
+            .select(*CANONICAL_COLUMNS, "file_name", "received_at", "line_no", "reason",
+                    F.when(rejected, present(F.col("raw_price"))).alias("raw_price"),
+                    F.when(rejected, present(F.col("raw_date"))).alias("raw_date"),
+                    F.col("reason").isNull().alias("kept")))
+
+
 def quality_counts(rows: DataFrame, source: str) -> DataFrame:
     """One row of ingestion counts for a feed (a global aggregate, so always one row)."""
     read = ~F.col("blank")

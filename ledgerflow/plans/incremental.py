@@ -34,7 +34,6 @@ from ledgerflow.operators.harmonize import text_headers
 from ledgerflow.operators import series as SR
 from ledgerflow.sources.tables import Feed
 
-LINE_COLUMNS = (*IG.CANONICAL_COLUMNS, "file_name", "received_at", "line_no", "reason", "raw_price", "raw_date")
 
 
 # --------------------------------------------------------------------------- file system helpers
@@ -135,7 +134,7 @@ class OrderLinesTable:
         parts = []
         for feed, raw in feeds:
             new = raw.join(applied, on="file_name", how="left_anti")
-            parts.append(_annotated_rows(IG.feed_rows_from(new, feed, aliases, _headers(feed, raw))))
+            parts.append(IG.ledger_rows(IG.feed_rows_from(new, feed, aliases, _headers(feed, raw)).rows).drop("kept"))
         batch = reduce(DataFrame.unionByName, parts)
         self._fs.mkdirs()
         staging = _staging_name()
@@ -167,16 +166,6 @@ def _headers(feed: Feed, raw: DataFrame) -> list[str] | None:
     return text_headers(raw) if feed.raw_text else None
 
 
-def _annotated_rows(fr: IG.FeedRows) -> DataFrame:
-    rows = fr.rows.where(~F.col("blank"))
-    too_many = F.col("reason") == IG.REJECT_TOO_MANY_FIELDS
-    return rows.select(*IG.CANONICAL_COLUMNS, "file_name", "received_at", "line_no", "reason",
-                       F.when(F.col("reason").isNotNull() & ~too_many, IG.present(F.col("raw_price")))
-                       .alias("raw_price"),
-                       F.when(F.col("reason").isNotNull() & ~too_many, IG.present(F.col("raw_date")))
-                       .alias("raw_date"))
-
-
 # --------------------------------------------------------------------------- daily totals
 
 class DailyTotalsTable:

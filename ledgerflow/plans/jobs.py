@@ -70,13 +70,28 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IG.unified_lines(IG.all_feed_rows(spark, tables_dir))
 
 
-def unified_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the canonical lines of all channels and the quarantine of rejected rows."""
-    out = run_dir(spark, "unified_order_lines")
+def write_feed_rows(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Parse every feed once and write its rows partitioned by ``kept``.
+
+    Returns the canonical order lines (``kept=true``) and the quarantine of
+    rejected rows (``kept=false``), both read back from what was written.
+    """
     feeds = IG.all_feed_rows(spark, tables_dir)
-    rejected = reduce(DataFrame.unionByName, [IG.rejected_rows(f.rows) for f in feeds])
-    rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected_rows"))
-    return write_table(IG.unified_lines(feeds), os.path.join(out, "order_lines"))
+    rows = reduce(DataFrame.unionByName, [IG.ledger_rows(f.rows) for f in feeds])
+    path = os.path.join(out, "feed_rows")
+    rows.write.mode("overwrite").partitionBy("kept").parquet(path)
+    written = spark.read.parquet(path)
+    # Partition values come back as text; comparing text also prunes the other partition.
+    kept = F.col("kept").cast("string") == "true"
+    lines = written.where(kept).select(*IG.CANONICAL_COLUMNS)
+    rejected = written.where(~kept).select(*IG.REJECT_COLUMNS)
+    return lines, rejected
+
+
+def unified_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the canonical lines of all channels and the quarantine of rejected rows (one pass)."""
+    lines, _ = write_feed_rows(spark, tables_dir, run_dir(spark, "unified_order_lines"))
+    return lines
 
 
 def harmonize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,9 +128,8 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the quarantine: every feed row ingestion leaves out, with the reason."""
-    feeds = IG.all_feed_rows(spark, tables_dir)
-    rejected = reduce(DataFrame.unionByName, [IG.rejected_rows(f.rows) for f in feeds])
-    return write_table(rejected, os.path.join(run_dir(spark, "rejected_order_lines"), "rejected_rows"))
+    _, rejected = write_feed_rows(spark, tables_dir, run_dir(spark, "rejected_order_lines"))
+    return rejected
 
 
 # --------------------------------------------------------------------------- reports
@@ -396,16 +410,14 @@ def product_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame
 def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw exports to every written output; returns the forecast summary row.
 
-    Writes, under one run folder: the canonical order lines and the quarantine
-    of rejected rows, the daily change and weekly reports, the daily series,
-    feature table, fitted model, test predictions and baseline forecast. The
-    canonical lines are written once and every later step reads them back.
+    Writes, under one run folder: the feed rows split into canonical order lines
+    and the quarantine of rejected rows (one parse of the feeds), the daily
+    change and weekly reports, the daily series, feature table, fitted model,
+    test predictions and baseline forecast. Every later step reads the written
+    lines back.
     """
     out = run_dir(spark, "end_to_end")
-    feeds = IG.all_feed_rows(spark, tables_dir)
-    rejected = reduce(DataFrame.unionByName, [IG.rejected_rows(f.rows) for f in feeds])
-    rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected_rows"))
-    lines = write_table(IG.unified_lines(feeds), os.path.join(out, "order_lines"))
+    lines, _ = write_feed_rows(spark, tables_dir, out)
     totals = write_table(SR.daily_totals(lines), os.path.join(out, "daily_totals"))
     RP.daily_revenue_change(totals).write.mode("overwrite").parquet(os.path.join(out, "daily_revenue_change"))
     RP.weekly_summary(lines).write.mode("overwrite").parquet(os.path.join(out, "weekly_summary"))
