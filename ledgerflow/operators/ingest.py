@@ -41,7 +41,7 @@ from ledgerflow.functions.stages import apply_stages
 from ledgerflow.functions.text import is_missing, normalize_product, present
 from ledgerflow.operators.harmonize import column_headers, resolve_headers, text_headers
 from ledgerflow.sources.csv_lines import is_blank, parse_lines
-from ledgerflow.sources.tables import Feed, load_aliases, load_feeds, read_feed
+from ledgerflow.sources.tables import CANONICAL_FIELDS, Feed, load_aliases, load_feeds, read_feed
 
 CANONICAL_COLUMNS = ("order_id", "product", "price", "source", "quantity", "event_time", "revenue")
 CANONICAL_SCHEMA = ("order_id string, product string, price double, source string, "
@@ -117,6 +117,14 @@ def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
     )
 
 
+def _no_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+    """An empty frame of raw texts for a raw-line feed without any file."""
+    return lines.where(F.lit(False)).select(
+        F.lit(feed.source).alias("source"), F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no"),
+        F.col("received_at"), F.lit(False).alias("blank"), F.lit(False).alias("too_many_fields"),
+        *[F.lit(None).cast("string").alias(r) for r in _RAW])
+
+
 def annotate(raw: DataFrame, day_first: bool = False) -> DataFrame:
     """Add typed canonical values and the reason a row is left out (null when kept).
 
@@ -162,6 +170,9 @@ def feed_rows_from(df: DataFrame, feed: Feed, aliases: Mapping[str, str],
     """
     if feed.raw_text:
         hdrs = list(headers) if headers is not None else text_headers(df)
+        if not hdrs:
+            # No file has arrived yet, so there is no header to map: no rows.
+            return FeedRows(feed, [], {c: None for c in CANONICAL_FIELDS}, annotate(_no_rows(df, feed)))
         mapping = resolve_headers(hdrs, aliases, feed.source)
         raw = line_rows(df, feed, hdrs, mapping)
     else:

@@ -90,3 +90,10 @@ def test_raw_line_file_with_another_header_fails(spark):
     fr = IG.feed_rows_from(df.unionByName(other), MARKET, ALIASES, ["id", "item", "cost", "qty", "timestamp", "user"])
     with pytest.raises(Exception, match="different header line"):
         IG.canonical_lines(fr.rows).count()
+
+
+def test_raw_line_feed_without_files_has_no_rows(spark):
+    empty = market_feed(spark).where(F.lit(False))
+    fr = IG.feed_rows_from(empty, MARKET, ALIASES)
+    assert fr.headers == [] and IG.canonical_lines(fr.rows).count() == 0
+    assert IG.quality_counts(fr.rows, "market").first()["rows_read"] == 0
