@@ -17,8 +17,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerflow",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (AQE on, UTC, UI off)."""
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs assume (AQE on, UTC, UI off).
+
+    ``conf`` adds or overrides settings, e.g. ``spark.driver.memory`` for a
+    local-mode run where the driver JVM also runs every task.
+    """
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -31,6 +36,8 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
          .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        b = b.config(key, value)
     return b.getOrCreate()
 
 
