@@ -33,7 +33,11 @@ def build_session(master: str | None = None, app_name: str = "ledgerflow",
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true")
          .config("spark.ui.enabled", "false")
-         .config("spark.ui.showConsoleProgress", "false"))
+         .config("spark.ui.showConsoleProgress", "false")
+         # Jobs build plans with many column expressions; recording the Python
+         # call site of each one (only used in error messages) costs several JVM
+         # round trips per expression.
+         .config("spark.python.sql.dataFrameDebugging.enabled", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (conf or {}).items():
