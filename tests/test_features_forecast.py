@@ -170,3 +170,20 @@ def test_fit_of_another_target(spark):
     np.testing.assert_allclose([model[f"coef__{c}"] for c in f.inputs], coef, atol=1e-6 * ystd)
     tests = FC.test_predictions(f.predicted, f.kcols, f.target).toPandas()
     assert tests.actual_revenue.tolist() == split[split.split == "test"].daily_orders.tolist()
+
+
+def test_keyed_fit_equals_one_fit_per_key(spark):
+    rng = np.random.default_rng(21)
+    frames, alone = [], {}
+    for product, days in (("a", 45), ("b", 60)):
+        rev = [float(x) for x in np.round(rng.gamma(2.0, 200.0, days), 2)]
+        orders = [float(x) for x in rng.integers(1, 9, days)]
+        frames.append(_series(spark, rev, orders, product=product))
+        alone[product] = run_forecast(_series(spark, rev, orders), causal=True).model.first()
+    keyed = {r["product"]: r for r in run_forecast(frames[0].unionByName(frames[1]), ["product"],
+                                                   causal=True).model.collect()}
+    for product, single in alone.items():
+        scale = single["target_std"]
+        for c in FC.CAUSAL_INPUTS:
+            assert abs(keyed[product][f"coef__{c}"] - single[f"coef__{c}"]) < 1e-6 * scale, (product, c)
+        assert abs(keyed[product]["intercept"] - single["intercept"]) < 1e-6 * scale
