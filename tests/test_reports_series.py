@@ -78,3 +78,14 @@ def test_late_lines(spark):
     assert got == [("manual", D(2024, 3, 20), 1, 5.0, D(2024, 3, 4), 16),
                    ("market", D(2024, 3, 20), 2, 2540.0, D(2024, 2, 29), 20),
                    ("store", D(2024, 3, 20), 3, 140.0, D(2024, 2, 28), 21)]
+
+
+def test_results_ignore_feed_order_and_partitioning(spark):
+    parts = [IG.feed_rows_from(df, feed, ALIASES) for feed, df in feeds(spark)]
+    forward = IG.unified_lines(parts)
+    shuffled = IG.unified_lines(parts[::-1]).repartition(5)
+    for report in (RP.weekly_summary, RP.product_summary, RP.daily_summary, RP.orders_per_day):
+        assert rows(report(forward)) == rows(report(shuffled))
+    a = SR.daily_series(SR.daily_totals(forward)).orderBy("date")
+    b = SR.daily_series(SR.daily_totals(shuffled)).orderBy("date")
+    assert rows(a) == rows(b)
