@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes that separate words: white space; or everything in ASCII but letters and digits.
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -80,7 +81,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
     """The rows in batches whose texts together take about a megabyte, or in single rows."""
     for batch in batches:
         texts = batch.column(column)
-        sizes = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
         for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
             if stop > start:
