@@ -12,10 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.class_model import score_texts, train_classes
 from ledgerflow.llm.decontamination import mark_passages
+from ledgerflow.llm.html_text import extract_text
 from ledgerflow.llm.language import identify_languages, train_languages
 from ledgerflow.llm.line_dedup import deduplicate_lines
+from ledgerflow.llm.near_duplicates import near_duplicates
+from ledgerflow.llm.near_vectors import near_vectors
 from ledgerflow.llm.packing import pack_documents
+from ledgerflow.llm.quality import resample
 from ledgerflow.llm.storage import new_path
 from ledgerflow.llm.token_files import read_token_files, write_token_files
 from ledgerflow.llm.tokens import checksums, tokenizer_file
@@ -41,12 +46,36 @@ def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with equal labels and a cosine of 0.98 or more."""
+    return near_vectors(table(spark, folder, "embeddings"), cosine=0.98)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of each document before and after lines that earlier documents hold are dropped."""
     documents = deduplicate_lines(table(spark, folder, "documents").select("doc_id", "text"))
     return documents.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
 
 
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that have 85 % of their runs of three words in common."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn to resemble those labelled as good and not toxic, as many as their share of the labels."""
+    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
+    labels = table(spark, folder, "labels").select("doc_id", good.alias("good"))
+    share = labels.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0.0
+    return resample(table(spark, folder, "documents"), labels.where("good"), share)
+
+
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document as they come back from ORC files."""
     path = new_path(spark, "tokens")
@@ -70,3 +99,10 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
+
+
+def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document, by a class model of six sevenths of them."""
+    documents = table(spark, folder, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
+    model, counts = train_classes(documents.where("NOT held_out"))
+    return score_texts(documents, model, counts).withColumn("train_tokens", F.lit(model.total).cast("long"))

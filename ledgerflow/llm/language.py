@@ -93,18 +93,20 @@ class Identifier:
 
     def __init__(self, model: LanguageModel):
         self.model = model
+        self.scores = np.zeros((0, len(model.languages) + 1))
         self.words = Lookup(self._learn, self._forget)
 
-    def _forget(self) -> None:
-        self.scores = np.zeros((0, len(self.model.languages) + 1))
+    def _forget(self, first: int) -> None:
+        self.scores = self.scores[:first]
 
-    def _learn(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> list[str]:
         rows = [self._rows(word) for word in new]
         lengths = np.fromiter(map(len, rows), np.int64, len(rows))
         flat = np.fromiter((i for x in rows for i in x), np.int64, int(lengths.sum()))
         bounds = np.concatenate([[0], np.cumsum(lengths)])
         means = sums(self.model.scores[flat], bounds) / np.maximum(lengths, 1)[:, None]
         self.scores = np.vstack([self.scores, np.column_stack([means, lengths > 0])])
+        return new
 
     def _rows(self, word: str) -> list[int]:
         """The model's rows that count for a word; none if it has no letter."""

@@ -18,7 +18,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -30,6 +29,7 @@ from ledgerflow.llm.tokens import encoded
 from ledgerflow.llm.words import slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, block int, nth long"
+SLOTS = "length long, first long, after long, sequence long, place long, copies long"
 #: Steps of the coarse grid in a sequence, and lengths in a pattern.
 GRID, PARTS = 128, 3
 
@@ -71,18 +71,18 @@ class Plan:
     """Which sequence and place the n-th piece of each length gets.
 
     ``counts[n]`` is the number of pieces with n tokens; ``len(counts) - 1`` tokens fill a sequence.
+    A slot says that the pieces of a ``length`` with numbers from ``first`` to ``after`` go into
+    the sequences from ``sequence`` on, ``copies`` into each, beginning at ``place``.
     """
 
     def __init__(self, counts: np.ndarray):
         self.size, self.left = len(counts) - 1, counts.astype(np.int64).copy()
         self.used = np.zeros_like(self.left)
         self.sequences = 0
-        self.slots: list[tuple[int, int, int, int, int]] = []
+        self.slots: list[tuple[int, ...]] = []
         self._fit_patterns()
         while self.left.any():
             self._fill(self._fitting(self._longest(self.size)), None)
-        slots = np.array(sorted(self.slots), np.int64).reshape(-1, 5)
-        self.length, self.first, self.sequence, self.offset, self.copies = slots.T
 
     def _fit_patterns(self) -> None:
         grid = max(1, -(-self.size // GRID))
@@ -134,20 +134,14 @@ class Plan:
         most = min(int(self.left[length]) // copies for length, copies in chosen.items())
         times, offset = min(most, times or most), 0
         for length, copies in chosen.items():
-            self.slots.append((length, int(self.used[length]), self.sequences, offset, copies))
+            first = int(self.used[length])
             self.used[length] += times * copies
+            self.slots.append((length, first, int(self.used[length]), self.sequences, offset, copies))
             self.left[length] -= times * copies
             offset += length * copies
         self.sequences += times
         return times
 
-    def places(self, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sequence and offset of the pieces with these lengths and numbers."""
-        base = int(self.used.max(initial=0)) + 1
-        slot = np.searchsorted(self.length * base + self.first, length * base + number, "right") - 1
-        turn, copy = np.divmod(number - self.first[slot], self.copies[slot])
-        return self.sequence[slot] + turn, self.offset[slot] + copy * length
-
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Documents as token ids, cut into pieces of at most ``size``.
@@ -199,12 +193,13 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 2048, end_i
         counts[row.length] = row.n
     plan = Plan(counts)
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        sequence, offset = plan.places(length.to_numpy(), number.to_numpy())
-        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
-
     before = F.sum("n").over(Window.partitionBy("length").orderBy("block")) - F.col("n")
     numbered = pieces.join(in_block.select("length", "block", before.alias("before")), ["length", "block"])
-    placed = numbered.withColumn("place", place("length", F.col("before") + F.col("nth")))
-    return placed.select("doc_id", "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+    number = F.col("before") + F.col("nth")
+    slots = F.broadcast(documents.sparkSession.createDataFrame(plan.slots, SLOTS))  # a few for each length
+    placed = numbered.withColumn("number", number).join(slots, "length").where("number >= first AND number < after")
+    turn = F.expr("(number - first) DIV copies")
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids", (F.col("sequence") + turn).alias("sequence_id"),
+        (F.col("place") + F.expr("(number - first) % copies") * F.col("length")).alias("offset"),
+    )

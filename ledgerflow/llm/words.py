@@ -7,7 +7,7 @@ lower-cased), so equal words have equal hashes in every task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -54,20 +54,28 @@ class Words:
         return self.data[self.begin[i] : self.end[i]].tobytes()
 
 
-def split_words(texts: pa.Array, separators: np.ndarray) -> Words:
-    """The words of each text, as runs of bytes that aren't separators. Null has none."""
+def split_words(
+    texts: pa.Array, separators: np.ndarray, letters: np.ndarray = LOWER, cuts: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None
+) -> Words:
+    """The words of each text, as runs of bytes that aren't separators. Null has none.
+
+    ``letters`` gives what each byte counts as. ``cuts`` gets all bytes and where texts begin, and
+    returns more places where a word begins.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
     if not size:
         none = np.empty(0, np.int64)
         return Words(np.zeros(len(texts) + 1, np.int64), none.astype(np.uint64), none, none, none.astype(np.uint8))
-    data = LOWER[np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0]))]
+    data = letters[np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0]))]
     offsets = offsets - offsets[0]
     inside = np.zeros(size + 2, bool)
     inside[1:-1] = ~separators[data]
     fresh = np.zeros(size + 1, bool)
     fresh[offsets] = True
+    if cuts:
+        fresh[cuts(data, fresh)] = True
     begin = np.flatnonzero(inside[1:-1] & (~inside[:-2] | fresh[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | fresh[1:])) + 1
     room = max(2 * SLICE_BYTES, 1 << size.bit_length())

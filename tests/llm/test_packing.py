@@ -20,8 +20,8 @@ ENCODERS = {name: Encoder(tokenizer_file(name)) for name in FILES}
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(st.text(st.sampled_from("aB's 9\n\t é\xa0 \x1c.!<|́Σ\u0085\r")), max_size=4))
 def test_ids_equal_those_of_whole_texts(name, texts):
-    texts += ["It's  the\n\n end   of <|endoftext|> l'été ", ""]
-    ids, bounds = ENCODERS[name].encode(texts)
+    texts += ["It's  the\n\n end.\nOf   <|endoftext|> l'été, (x) ", ""]
+    ids, bounds = ENCODERS[name].encode(pa.array(texts))
     whole = ENCODERS[name].tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [x.ids for x in whole]
 
@@ -53,8 +53,12 @@ def test_plan_places_every_piece_once_and_wastes_little(n):
     lengths = np.minimum(2048, rng.lognormal(6, 1, n).astype(int) + 1)
     lengths[: n // 3] = 700
     plan = Plan(np.bincount(lengths, minlength=2049))
-    number = np.array([*map(int, _numbers(lengths))], np.int64)
-    sequence, offset = plan.places(lengths, number)
+    number = np.array([*_numbers(lengths)], np.int64)
+    slots = np.array(sorted(plan.slots), np.int64).reshape(-1, 6)
+    slot = slots[np.searchsorted(slots[:, 0] * 10**6 + slots[:, 1], lengths * 10**6 + number, "right") - 1] if n else slots
+    _, first, after, sequence, place, copies = slot.T
+    assert (first <= number).all() and (number < after).all()
+    sequence, offset = sequence + (number - first) // copies, place + (number - first) % copies * lengths
     order = np.lexsort((offset, sequence))
     sequence, offset, lengths = sequence[order], offset[order], lengths[order]
     fresh = np.diff(sequence, prepend=-1) > 0
