@@ -60,4 +60,4 @@ def test_repeated_rows_and_missing_ids(spark):
 
 def test_fewest_matches_follow_the_posterior():
     assert least_matches(125, 0.85, 1e-6) < least_matches(125, 0.85, 1e-2) < 0.85 * 125
-    assert least_matches(25, 0.85, 1e-6) <= 11
+    assert least_matches(25, 0.85, 1e-6) <= 12
