@@ -5,9 +5,10 @@ batch by batch, and a pair is dropped as soon as the posterior probability that
 enough falls below a chosen miss probability. Pairs that survive are confirmed on their full
 sets of shingles.
 
-Only links that can join components matter, so not all pairs of a group are compared: documents
-with equal sets are represented by one of them, each other document is first compared with the
-best hub of its bands, and then only pairs that are still in different components are left.
+Only links that can join components matter, so not all pairs of a group are compared. Documents
+with equal sets are represented by one of them. Each other document is first compared with the
+best hub of its bands, which joins most of a group. Then the documents outside a group's largest
+component are compared with all others of the group, in blocks of a fixed size.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.groups import whole_groups
 from ledgerflow.llm.storage import written
 from ledgerflow.llm.words import SPACES, mixed, slices, split_words
 
@@ -30,6 +32,10 @@ BANDS, ROWS = 25, 5
 FACTORS, MASKS = (np.random.default_rng(seed).integers(1, 2**63, BANDS * ROWS, np.uint64) for seed in (2, 3))
 #: Members that one copy of a hub is compared with.
 SHARE = 500
+#: Documents in a block; a task holds two blocks.
+BLOCK = 1000
+#: Likely links of a document that are tried at first. More follow while they lead to other components.
+LIKELIEST = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -164,11 +170,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, m
     tried = written(best, "tried")
     links = [written(confirmed_pairs(tried, texts, shingle, percent), "links")]
 
-    joined = connected_components(links[0])
-    placed = banded.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "band", F.coalesce("component", "doc_id").alias("part"))
-    left = _cross_pairs(placed).join(tried, ["a", "b"], "left_anti")
-    likely = written(likely_pairs(left, signed_few, percent / 100, miss), "likely")
-    links.append(written(confirmed_pairs(likely.select("a", "b"), texts, shingle, percent), "links"))
+    joined = connected_components(links[0]).withColumnRenamed("node", "doc_id")
+    placed = banded.join(joined, "doc_id", "left").select("doc_id", "band", "hub", F.coalesce("component", "doc_id").alias("part"))
+    links.append(written(_links_across(placed, texts, signed_few, shingle, percent, miss), "links"))
 
     groups = connected_components(reduce(DataFrame.union, [*links, equal])).withColumnRenamed("node", "doc_id")
     rows = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
@@ -176,15 +180,58 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, m
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _cross_pairs(placed: DataFrame) -> DataFrame:
-    """Pairs of one band whose documents are in different components (``part``), each once.
+def _links_across(placed: DataFrame, texts: DataFrame, signed: DataFrame, shingle: int, percent: int, miss: float) -> DataFrame:
+    """Links that join documents of one group whose components (``part``) are still apart.
 
-    The largest component of a band is never paired with itself, so a band that is one component
-    but for a few documents gives only these documents' pairs.
+    A group is what bands with several parts hold together. Its largest part is never compared
+    with itself: blocks of the other documents are paired with all blocks.
     """
-    sizes = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    rows = placed.join(main.select("band", "main"), "band")
-    few = rows.where("part <> main").select("band", F.col("doc_id").alias("b"), F.col("part").alias("part_b"))
-    pairs = rows.join(few, "band").where("part <> part_b AND (part = main OR doc_id < b)")
-    return pairs.select(F.col("doc_id").alias("a"), "b").distinct()
+    apart = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    parts = placed.join(apart.select("band"), "band", "left_semi")
+    group = connected_components(parts.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).toDF("doc_id", "group")
+    heads = group.select(F.col("group").alias("doc_id"), "group")
+    members = written(parts.select("doc_id", "part").distinct().join(group.union(heads).distinct(), "doc_id"), "groups")
+    sizes = members.groupBy("group", "part").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("inner"), F.sum("n").alias("all"))
+    outer, inner = (F.ceil(n / BLOCK).cast("int") for n in (F.col("all") - F.col("inner"), F.col("inner")))
+    dealt = members.join(main, "group").withColumns({"outside": F.col("part") != F.col("main"), "outer": outer, "blocks": outer + inner})
+    block = F.when(F.col("outside"), F.pmod(F.hash("doc_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.hash("doc_id"), F.col("blocks") - F.col("outer")))
+    others = F.sequence(F.lit(0), F.when(F.col("outside"), F.col("blocks")).otherwise(F.col("outer")) - 1)
+    dealt = dealt.select("doc_id", "part", "group", "outside", block.alias("block"), F.explode(others).alias("other"))
+    task = ["group", "low", "high"]
+    dealt = dealt.select("doc_id", "part", "outside", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    bounds = [(n, least_matches(n, percent / 100, miss)) for n in range(BANDS, BANDS * ROWS + 1, BANDS)]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, task):
+            found = join_parts(rows.combine_chunks().to_batches()[0], shingle, percent, bounds)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    full = dealt.join(signed, "doc_id").join(texts, "doc_id").repartition(*task).sortWithinPartitions(*task, "doc_id")
+    return full.mapInArrow(join, "a long, b long")
+
+
+def join_parts(rows: pa.RecordBatch, shingle: int, percent: int, bounds: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Confirmed links between these documents that join all parts which any link joins."""
+    ids, part = rows.column("doc_id").to_numpy(), rows.column("part").to_numpy().copy()
+    signed = np.frombuffer(b"".join(rows.column("signature").to_pylist()), "<u2").reshape(-1, BANDS * ROWS)
+    sets = [*shingle_sets(rows.column("text"), shingle)]
+    sizes = np.array([*map(len, sets)])
+    links = []
+    for own in np.flatnonzero(rows.column("outside").to_numpy(zero_copy_only=False)):
+        matches, left, start = np.zeros(len(ids), np.int64), np.flatnonzero(part != part[own]), 0
+        for end, least in bounds:
+            matches[left] += (signed[left, start:end] == signed[own, start:end]).sum(axis=1)
+            left, start = left[matches[left] >= least], end
+        left, step = left[np.argsort(-matches[left], kind="stable")], LIKELIEST
+        while len(left):
+            tried, left, step = left[:step], left[step:], 4 * step
+            elements = np.concatenate([sets[i] for i in tried])
+            at = np.minimum(np.searchsorted(sets[own], elements), sizes[own] - 1)
+            common = np.add.reduceat(sets[own][at] == elements, np.cumsum(sizes[tried]) - sizes[tried], dtype=np.int64)
+            for i in tried[100 * common >= percent * (sizes[own] + sizes[tried] - common)]:
+                if part[i] != part[own]:
+                    links.append((int(ids[own]), int(ids[i])))
+                    part[part == part[own]] = part[i]
+            left = left[part[left] != part[own]]
+    return links

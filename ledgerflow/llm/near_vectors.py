@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.groups import whole_groups
 from ledgerflow.llm.storage import written
 
 #: At cosine 0.98 two vectors share the bucket of one table with probability 0.26, and at
@@ -140,21 +141,3 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, tables: int = TABLES)
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
     )
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each combination of keys, from batches that are sorted by them."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        columns = [batch.column(key).to_numpy(zero_copy_only=False) for key in keys]
-        cuts = np.flatnonzero(np.any([x[1:] != x[:-1] for x in columns], axis=0)) + 1
-        bounds = [0, *cuts.tolist(), batch.num_rows]
-        if rest and any(rest[-1].column(key)[-1] != batch.column(key)[0] for key in keys):
-            yield pa.Table.from_batches(rest)
-            rest = []
-        for start, end in zip(bounds[:-2], bounds[1:-1], strict=True):
-            yield pa.Table.from_batches([*rest, batch.slice(start, end - start)])
-            rest = []
-        rest.append(batch.slice(bounds[-2]))
-    if rest:
-        yield pa.Table.from_batches(rest)

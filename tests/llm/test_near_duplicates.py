@@ -2,6 +2,7 @@
 
 import random
 
+from ledgerflow.llm import near_duplicates as module
 from ledgerflow.llm.near_duplicates import least_matches, near_duplicates
 
 
@@ -28,7 +29,8 @@ def expected(documents, size, percent):
     return {i: (len(sets[i]), root(i), root(i) == i) for i in ids}
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 20)  # so that groups fill several blocks
     rng = random.Random(2)
     vocabulary = [f"w{i}" for i in range(400)]
 
