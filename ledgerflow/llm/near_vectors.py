@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.components import connected_components, smallest_reachable
 from ledgerflow.llm.groups import whole_groups
 from ledgerflow.llm.storage import written
 
@@ -42,18 +42,6 @@ def buckets(rows: np.ndarray, tables: int) -> np.ndarray:
     return ((steps.reshape(len(rows), tables, DIRECTIONS) * factors).sum(axis=2, dtype=np.uint64) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def smallest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For nodes 0 to size - 1 with links between a and b, the smallest node each can reach."""
-    labels = np.arange(size)
-    while True:
-        before = labels.copy()
-        np.minimum.at(labels, a, before[b])
-        np.minimum.at(labels, b, before[a])
-        labels = labels[labels]
-        if (labels == before).all():
-            return labels
-
-
 def link_bucket(
     table: int, cosine: float, ids: np.ndarray, sizes: np.ndarray, side: np.ndarray | None, rows: np.ndarray, marks: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

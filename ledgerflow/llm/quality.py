@@ -38,7 +38,8 @@ def importance_ratios(documents: DataFrame, target: DataFrame, buckets: int, tar
     """Log ratio of each bucket's frequency in the target set and in all documents.
 
     At most about ``target_texts`` ids of ``target``, drawn by hash, are looked up. The target's
-    model starts from ``prior`` counts at the frequency in all documents.
+    model starts from ``prior`` counts at the frequency in all documents; a bucket that is
+    expected less often than that in the target set says nothing.
     """
     target = target.select(F.col("doc_id").alias("_id")).where("_id IS NOT NULL").distinct()
     share = min(1.0, target_texts / max(1, target.count()))
@@ -63,7 +64,8 @@ def importance_ratios(documents: DataFrame, target: DataFrame, buckets: int, tar
     seen, n, wanted = (table.column(c).to_numpy() for c in ("bucket", "n", "target"))
     ratios = np.zeros(buckets + 1)
     if wanted.sum():
-        ratios[seen] = np.log((wanted + prior) / (n * (wanted.sum() / n.sum()) + prior))
+        expected = n * (wanted.sum() / n.sum())
+        ratios[seen] = np.where(expected >= prior, np.log((wanted + prior) / (expected + prior)), 0)
     return ratios
 
 

@@ -35,9 +35,3 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = new_path(rows.sparkSession, name)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows after a reliable checkpoint, for small tables inside loops."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

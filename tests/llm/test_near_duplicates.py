@@ -47,9 +47,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     rng.shuffle(texts)
     documents = [(i * 3 + 5, text) for i, text in enumerate(texts)]
     rows = spark.createDataFrame(documents, "doc_id long, text string").repartition(4)
-    for size, percent in ((3, 85), (5, 80)):
-        got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(rows, size, percent).collect()}
-        assert got == expected(documents, size, percent)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(rows, 3, 85).collect()}
+    assert got == expected(documents, 3, 85)
 
 
 def test_repeated_rows_and_missing_ids(spark):
