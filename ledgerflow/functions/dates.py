@@ -18,7 +18,7 @@ AM/PM in any case. Anything else, or an impossible date, gives null.
 The work is split into stages (trim, classify and pull out the digit runs,
 build the date) so that each regular expression runs once per row and the
 generated code stays small; :func:`with_sale_date` applies the stages to a
-DataFrame, :func:`parse_mixed_date` is the same rule as one expression.
+DataFrame.
 """
 
 from __future__ import annotations
@@ -66,11 +66,6 @@ def is_calendar_date(y: Column, m: Column, d: Column) -> Column:
             & (d <= days_in_month(y, m)))
 
 
-def calendar_date(y: Column, m: Column, d: Column) -> Column:
-    """``make_date`` that yields null instead of failing for an impossible date."""
-    return F.when(is_calendar_date(y, m, d), F.make_date(y, m, d))
-
-
 def date_kind(text: Column) -> Column:
     """Which date form a trimmed text has (1, 2 or 3), or null for none."""
     return (F.when(text.rlike(YEAR_FIRST), F.lit(KIND_YEAR_FIRST))
@@ -86,41 +81,10 @@ def date_parts(text: Column, kind: Column) -> tuple[Column, Column]:
     return nums, month
 
 
-def date_candidates(nums: Column, month: Column, kind: Column,
-                    day_first: bool = False) -> list[tuple[Column, Column, Column]]:
-    """The preferred and the fallback (year, month, day) of a classified text."""
-    def n(i: int) -> Column:
-        return F.get(nums, i).try_cast("int")
-
-    a, b, c = n(0), n(1), n(2)
-    year_last = F.when(F.length(F.get(nums, 2)) == 2, c + 2000).otherwise(c)
-    one, two = (b, a) if day_first else (a, b)
-    y1 = F.when(kind == KIND_YEAR_FIRST, a).when(kind == KIND_YEAR_LAST, year_last).when(kind == KIND_MONTH_NAME, b)
-    m1 = F.when(kind == KIND_YEAR_FIRST, b).when(kind == KIND_YEAR_LAST, one).when(kind == KIND_MONTH_NAME, month)
-    d1 = F.when(kind == KIND_YEAR_FIRST, c).when(kind == KIND_YEAR_LAST, two).when(kind == KIND_MONTH_NAME, a)
-    # Only a numeric date with the year last has a second reading (day and month swapped).
-    y2 = F.when(kind == KIND_YEAR_LAST, year_last)
-    return [(y1, m1, d1), (y2, two, one)]
-
-
-def date_from_parts(nums: Column, month: Column, kind: Column, day_first: bool = False) -> Column:
-    """Build the date from the digit runs of a classified text (one expression)."""
-    (y1, m1, d1), (y2, m2, d2) = date_candidates(nums, month, kind, day_first)
-    return F.coalesce(calendar_date(y1, m1, d1), calendar_date(y2, m2, d2))
-
-
-def parse_mixed_date(c: Column, day_first: bool = False) -> Column:
-    """Read one date text as a ``DateType`` value, or null if no form fits (one expression)."""
-    text = strip_outer_space(c)
-    kind = date_kind(text)
-    nums, month = date_parts(text, kind)
-    return date_from_parts(nums, month, kind, day_first)
-
-
 def sale_date_stages(source_col: str, out_col: str, day_first: bool = False) -> list[list[Column]]:
-    """:func:`parse_mixed_date` as projection stages: trim; classify; digit runs and
-    month number; the runs as integers; candidate (year, month, day); one
-    validated ``make_date``.
+    """Read a date text in projection stages: trim; classify; digit runs and month
+    number; the runs as integers; candidate (year, month, day); one validated
+    ``make_date``. A text that fits no form gives null.
 
     Each stage refers only to earlier stages' columns, so every regular
     expression runs once per row and the generated code stays compact. Helper

@@ -13,18 +13,6 @@ from ledgerflow.functions.text import is_missing, repair_thousands, strip_outer_
 _DECIMAL_LITERAL = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 
-def lenient_number(c: Column) -> Column:
-    """Parse an exported number: outer space and thousands commas removed, else null.
-
-    ``try_cast`` alone would accept 'NaN', 'inf' and '5d', and one NaN would poison
-    every later sum, so the text must first look like a finite decimal literal.
-    Values that overflow to infinity are rejected too.
-    """
-    text = repair_thousands(strip_outer_space(c))
-    parsed = F.when(~is_missing(c) & text.rlike(_DECIMAL_LITERAL), text.try_cast("double"))
-    return F.when(F.abs(parsed) < F.lit(float("inf")), parsed)
-
-
 def round2(c: Column) -> Column:
     """Round to 2 decimals the way pandas does: scale by 100, round half to even, unscale.
 
@@ -34,7 +22,11 @@ def round2(c: Column) -> Column:
 
 
 def lenient_number_stages(source_col: str, out_col: str) -> list[list[Column]]:
-    """:func:`lenient_number` as projection stages (cleaned text, value, finite value).
+    """Parse an exported number in projection stages: outer space and thousands commas removed, else null.
+
+    ``try_cast`` alone would accept 'NaN', 'inf' and '5d', and one NaN would poison
+    every later sum, so the text must first look like a finite decimal literal.
+    Values that overflow to infinity are rejected too.
 
     Each stage only refers to columns of earlier stages, so every regular
     expression runs once per row and the generated code stays compact. Helper
@@ -49,5 +41,5 @@ def lenient_number_stages(source_col: str, out_col: str) -> list[list[Column]]:
 
 
 def with_lenient_number(df: DataFrame, source_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``, :func:`lenient_number` of ``source_col``, in small projection stages."""
+    """Add ``out_col``, the number read from ``source_col``."""
     return apply_stages(df, lenient_number_stages(source_col, out_col))

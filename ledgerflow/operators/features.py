@@ -14,6 +14,8 @@ NaN or infinite.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,10 +102,10 @@ def ema(series: DataFrame, value: str, out: str, keys: Sequence[str] = (), span:
     ``e[0] = x[0]`` and ``e[t] = (1 - a) e[t-1] + a x[t]`` with ``a = 2 / (span + 1)``.
     Spark SQL has no recursive window, so the recurrence is solved in closed form
     per block of ``block_rows`` days: a running sum inside each block gives the
-    block's own contribution, and the value carried in from earlier blocks is the
-    same recurrence folded over the block ends (one array element per block).
-    The result equals the recurrence up to floating-point rounding for any
-    history length, at O(rows x blocks) cost rather than O(rows^2).
+    block's own contribution, and the first day of a block adds up what the ends
+    of the blocks before it carry over. Blocks so old that their weight is below
+    the smallest double are left out, so the result equals the recurrence up to
+    rounding, at a cost in proportion to the number of days.
     """
     a = 2.0 / (span + 1.0)
     r = 1.0 - a
@@ -118,11 +120,12 @@ def ema(series: DataFrame, value: str, out: str, keys: Sequence[str] = (), span:
     in_block = Window.partitionBy(*keys, "__ema_block").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     local = F.lit(a) * F.pow(F.lit(r), F.col("__ema_pos")) * F.sum(x * F.pow(F.lit(r), -F.col("__ema_pos"))).over(in_block)
     staged = staged.select("*", local.alias("__ema_local"))
-    block_end = F.when(F.col("__ema_pos") == block_rows - 1, F.col("__ema_local"))
-    ends = F.collect_list(block_end).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    carried = F.aggregate(ends, F.lit(0.0), lambda acc, v: acc * F.lit(carry) + v)
+    blocks = ceil(log(5e-324) / log(carry))
+    ends = [F.coalesce(F.lag("__ema_local", 1 + j * block_rows).over(w), F.lit(0.0)) * F.lit(carry ** j) for j in range(blocks)]
+    staged = staged.select("*", F.when(F.col("__ema_pos") == 0, reduce(Column.__add__, ends)).alias("__ema_carry"))
+    carried = F.first("__ema_carry").over(in_block)
     staged = staged.select("*", (F.pow(F.lit(r), F.col("__ema_pos") + 1) * carried + F.col("__ema_local")).alias(out))
-    return staged.drop("__ema_idx", "__ema_block", "__ema_pos", "__ema_local")
+    return staged.drop("__ema_idx", "__ema_block", "__ema_pos", "__ema_local", "__ema_carry")
 
 
 def change_features(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

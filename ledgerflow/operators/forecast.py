@@ -345,12 +345,39 @@ def moving_average_forecast(features: DataFrame, kcols: Sequence[str], window: i
 def moving_average_metrics(forecast: DataFrame, kcols: Sequence[str]) -> DataFrame:
     """MAE, RMSE and the mean absolute rounded percentage over all backtest rows."""
     e, pct = F.col("forecast_error"), F.col("forecast_error_pct")
-    return forecast.groupBy(*kcols).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(F.abs(e)).alias("mae"),
+    return _by(
+        forecast, kcols, F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(pct)).alias("mape"),
         F.count_if(pct.isNull()).cast("bigint").alias("mape_skipped"))
 
 
+# --------------------------------------------------------------------------- next day
+
+def with_next_day(series: DataFrame, kcols: Sequence[str]) -> DataFrame:
+    """The series and, per key, one more row for the day after its last one, with zeros for what isn't known yet."""
+    unknown = [F.lit(0.0).alias(c) for c in series.columns if c not in (*kcols, "date")]
+    after = series.groupBy(*kcols).agg(F.date_add(F.max("date"), 1).alias("date")).select(*kcols, "date", *unknown)
+    return series.unionByName(after)
+
+
+def next_day_forecast(series: DataFrame, features: DataFrame, kcols: Sequence[str], target: str = TARGET) -> DataFrame:
+    """Forecast of each key's first day after its history, by the leak-free model and the moving average.
+
+    ``features`` are those of :func:`with_next_day`. The model is fitted on all days after
+    the warm-up; keys whose history is too short for a model have no prediction of it.
+    """
+    history = history_check(series, kcols)
+    is_next = F.lead("date").over(_w(kcols)).isNull()
+    mean = F.avg(target).over(_w(kcols).rowsBetween(-WARMUP_DAYS, -1))
+    baseline = features.select(*kcols, "date", is_next.alias("_next"), mean.alias("ma_forecast")).where("_next").drop("_next")
+    able = history.where(F.col("status") == STATUS_OK).select(*kcols)
+    rows = (model_inputs(features, kcols, causal=True, target=target).join(able, list(kcols), "left_semi")
+            .withColumn("split", F.when(is_next, F.lit("next")).otherwise(F.lit("train"))))
+    predicted = predict(rows.where(F.col("split") == "next"), fit_linear(rows, kcols, CAUSAL_INPUTS, target), kcols, CAUSAL_INPUTS)
+    return (baseline.join(history, list(kcols)).join(predicted.select(*kcols, F.col("predicted").alias("predicted_revenue")), list(kcols), "left")
+            .select(*kcols, "date", "status", "predicted_revenue", "ma_forecast"))
+
+
 # --------------------------------------------------------------------------- summary
 
 BACKTEST_COLUMNS = ("dense_days", "status", "train_rows", "test_rows", "test_r2", "test_mae", "test_rmse",

@@ -22,6 +22,10 @@ class MissingColumnError(ValueError):
     """A feed has no header for a column that every order line needs."""
 
 
+class MissingHeaderError(ValueError):
+    """A raw-line feed holds lines but no header line to read them by."""
+
+
 def resolve_headers(headers: Sequence[str], aliases: Mapping[str, str],
                     source: str = "feed") -> dict[str, str | None]:
     """Map each canonical column to the feed header that supplies it (or None)."""

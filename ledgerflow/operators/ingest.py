@@ -21,7 +21,7 @@ Rules (all feeds alike):
   thousands commas; anything else drops the row (zero and negatives stay);
 * ``quantity`` is read like price; missing or invalid gives 1, as does a feed
   with no quantity column;
-* ``event_time`` is the sale day read by :func:`parse_mixed_date`; unreadable
+* ``event_time`` is the sale day read by :func:`with_sale_date`; unreadable
   drops the row;
 * ``revenue`` is price times quantity; repeated rows are kept.
 """
@@ -39,7 +39,7 @@ from ledgerflow.functions.dates import sale_date_stages
 from ledgerflow.functions.numbers import lenient_number_stages
 from ledgerflow.functions.stages import apply_stages
 from ledgerflow.functions.text import is_missing, normalize_product, present
-from ledgerflow.operators.harmonize import column_headers, resolve_headers, text_headers
+from ledgerflow.operators.harmonize import MissingHeaderError, column_headers, resolve_headers, text_headers
 from ledgerflow.sources.csv_lines import is_blank, parse_lines
 from ledgerflow.sources.tables import CANONICAL_FIELDS, Feed, load_aliases, load_feeds, read_feed
 
@@ -56,12 +56,13 @@ _RAW = ("raw_order_id", "raw_product", "raw_price", "raw_quantity", "raw_date")
 
 @dataclass
 class FeedRows:
-    """Annotated rows of one feed plus the header mapping that produced them."""
+    """One feed: its header mapping, the raw texts it gives and the annotated rows made of them."""
 
     feed: Feed
     headers: list[str]
     mapping: dict[str, str | None]
     rows: DataFrame
+    raw: DataFrame
 
 
 def _pick(mapping: Mapping[str, str | None], field: str, getter) -> Column:
@@ -79,6 +80,7 @@ def columnar_rows(df: DataFrame, feed: Feed, mapping: Mapping[str, str | None])
         F.col("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
         F.col("received_at"),
+        F.lit(None).cast("string").alias("line"),
         F.lit(False).alias("blank"),
         F.lit(False).alias("too_many_fields"),
         *[_pick(mapping, f, get).alias(r) for f, r in
@@ -110,6 +112,7 @@ def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
         F.col("file_name"),
         F.col("line_no").cast("bigint").alias("line_no"),
         F.col("received_at"),
+        F.col("line"),
         F.col("blank"),
         (~F.col("blank") & F.col("too_many_fields")).alias("too_many_fields"),
         *[_pick(mapping, f, get).alias(r) for f, r in
@@ -121,7 +124,7 @@ def _no_rows(lines: DataFrame, feed: Feed) -> DataFrame:
     """An empty frame of raw texts for a raw-line feed without any file."""
     return lines.where(F.lit(False)).select(
         F.lit(feed.source).alias("source"), F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no"),
-        F.col("received_at"), F.lit(False).alias("blank"), F.lit(False).alias("too_many_fields"),
+        F.col("received_at"), F.col("line"), F.lit(False).alias("blank"), F.lit(False).alias("too_many_fields"),
         *[F.lit(None).cast("string").alias(r) for r in _RAW])
 
 
@@ -171,15 +174,18 @@ def feed_rows_from(df: DataFrame, feed: Feed, aliases: Mapping[str, str],
     if feed.raw_text:
         hdrs = list(headers) if headers is not None else text_headers(df)
         if not hdrs:
+            if headers is None and not df.isEmpty():
+                raise MissingHeaderError(f"feed '{feed.source}' has lines but no header line")
             # No file has arrived yet, so there is no header to map: no rows.
-            return FeedRows(feed, [], {c: None for c in CANONICAL_FIELDS}, annotate(_no_rows(df, feed)))
+            raw = _no_rows(df, feed)
+            return FeedRows(feed, [], {c: None for c in CANONICAL_FIELDS}, annotate(raw), raw)
         mapping = resolve_headers(hdrs, aliases, feed.source)
         raw = line_rows(df, feed, hdrs, mapping)
     else:
         hdrs = column_headers(df)
         mapping = resolve_headers(hdrs, aliases, feed.source)
         raw = columnar_rows(df, feed, mapping)
-    return FeedRows(feed, hdrs, mapping, annotate(raw, feed.day_first))
+    return FeedRows(feed, hdrs, mapping, annotate(raw, feed.day_first), raw)
 
 
 def all_feed_rows(spark: SparkSession, tables_dir: str) -> list[FeedRows]:
@@ -206,31 +212,28 @@ def unified_lines(feeds: Sequence[FeedRows], extra: Sequence[str] = ()) -> DataF
     return union_lines([canonical_lines(f.rows, extra) for f in feeds])
 
 
-def rejected_rows(rows: DataFrame) -> DataFrame:
-    """Rows ingestion leaves out, with the reason, for the quarantine table."""
-    too_many = F.col("reason") == REJECT_TOO_MANY_FIELDS
-    return (rows.where(~F.col("blank") & F.col("reason").isNotNull())
-            .select("source", "file_name", "line_no", "reason",
-                    F.when(~too_many, present(F.col("raw_price"))).alias("raw_price"),
-                    F.when(~too_many, present(F.col("raw_date"))).alias("raw_date")))
+REPORT_COLUMNS = ("source", "file_name", "line_no", "reason", "raw_price", "raw_date")
+# The quarantine also keeps the text of raw lines, so that no dropped sale is lost.
+REJECT_COLUMNS = (*REPORT_COLUMNS, "line")
 
 
-REJECT_COLUMNS = ("source", "file_name", "line_no", "reason", "raw_price", "raw_date")
+def rejected_rows(rows: DataFrame) -> DataFrame:
+    """Rows ingestion leaves out, with the reason, for the quarantine table."""
+    return ledger_rows(rows.where(F.col("reason").isNotNull())).select(*REJECT_COLUMNS)
 
 
 def ledger_rows(rows: DataFrame) -> DataFrame:
     """Non-blank annotated rows with both the canonical values and the quarantine columns.
 
-    Writing this once, partitioned by ``kept``, gives the canonical lines and the
-    quarantine from a single pass over the feeds.
+    ``reason`` is null on canonical lines, and the quarantine columns are null on them.
     """
-    too_many = F.col("reason") == REJECT_TOO_MANY_FIELDS
-    rejected = F.col("reason").isNotNull() & ~too_many
+    rejected = F.col("reason").isNotNull()
+    readable = rejected & (F.col("reason") != REJECT_TOO_MANY_FIELDS)
     return (rows.where(~F.col("blank"))
             .select(*CANONICAL_COLUMNS, "file_name", "received_at", "line_no", "reason",
-                    F.when(rejected, present(F.col("raw_price"))).alias("raw_price"),
-                    F.when(rejected, present(F.col("raw_date"))).alias("raw_date"),
-                    F.col("reason").isNull().alias("kept")))
+                    F.when(readable, present(F.col("raw_price"))).alias("raw_price"),
+                    F.when(readable, present(F.col("raw_date"))).alias("raw_date"),
+                    F.when(rejected, F.col("line")).alias("line")))
 
 
 def quality_counts(rows: DataFrame, source: str) -> DataFrame:
@@ -253,22 +256,13 @@ def quality_counts(rows: DataFrame, source: str) -> DataFrame:
     ).select(F.lit(source).alias("source"), "*")
 
 
-def raw_product_map(rows: DataFrame) -> DataFrame:
-    """Each distinct raw product text of a feed (null included) and its canonical name."""
-    accepted = rows.where(~F.col("blank") & ~F.col("too_many_fields"))
-    return (accepted.select("source", F.col("raw_product"))
-            .distinct()
-            .select("source", "raw_product", normalize_product(F.col("raw_product")).alias("product")))
-
-
-def raw_date_texts(rows: DataFrame) -> DataFrame:
-    """Distinct non-null raw date texts of a feed's accepted rows."""
-    accepted = rows.where(~F.col("blank") & ~F.col("too_many_fields") & F.col("raw_date").isNotNull())
-    return accepted.select(F.col("raw_date").alias("raw_text"))
+def raw_texts(raw: DataFrame, column: str) -> DataFrame:
+    """Distinct texts of one raw column (null included) over a feed's accepted rows, per source."""
+    return raw.where(~F.col("blank") & ~F.col("too_many_fields")).select("source", column).distinct()
 
 
 __all__ = [
     "CANONICAL_COLUMNS", "CANONICAL_SCHEMA", "FeedRows", "all_feed_rows", "annotate",
     "canonical_lines", "feed_rows", "feed_rows_from", "is_missing", "kept", "quality_counts",
-    "raw_date_texts", "raw_product_map", "rejected_rows", "union_lines", "unified_lines",
+    "raw_texts", "rejected_rows", "union_lines", "unified_lines",
 ]

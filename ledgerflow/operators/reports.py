@@ -16,6 +16,8 @@ Counting conventions, kept on purpose:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,14 +71,22 @@ def week_start(day: Column) -> Column:
     return F.date_trunc("week", day).cast("date")
 
 
-def weekly_summary(lines: DataFrame) -> DataFrame:
+def weekly_summary(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Monday-to-Sunday totals of id-carrying lines, revenue and units; empty weeks are absent."""
-    return (lines.groupBy(week_start(F.col("event_time")).alias("week_start"))
-            .agg(_id_lines().alias("total_orders"), _sum("revenue").alias("total_revenue"),
-                 _sum("quantity").alias("total_quantity"))
-            .select("week_start", F.date_add("week_start", 6).alias("week_end"),
+    return _weekly(lines, F.col("event_time"), keys, _id_lines(), "revenue", "quantity")
+
+
+def weekly_summary_of_days(daily_totals: DataFrame) -> DataFrame:
+    """The weekly report from daily totals, which are far fewer than the lines."""
+    return _weekly(daily_totals, F.col("date"), (), F.sum("daily_orders"), "daily_revenue", "daily_quantity")
+
+
+def _weekly(rows: DataFrame, day: Column, keys: Sequence[str], orders: Column, revenue: str, quantity: str) -> DataFrame:
+    return (rows.groupBy(*keys, week_start(day).alias("week_start"))
+            .agg(orders.alias("total_orders"), _sum(revenue).alias("total_revenue"), _sum(quantity).alias("total_quantity"))
+            .select(*keys, "week_start", F.date_add("week_start", 6).alias("week_end"),
                     "total_orders", "total_revenue", "total_quantity")
-            .orderBy("week_start"))
+            .orderBy("week_start", *keys))
 
 
 def daily_revenue_change(daily_totals: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def rolling_7day_average(daily_totals: DataFrame, days: int = 7) -> DataFrame:
             .orderBy("date"))
 
 
-def approx_distinct_orders(lines: DataFrame, key: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_orders(lines: DataFrame, key: str, rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of distinct order-id texts per key value.
 
     One sketch per group is merged across partitions, so the cost is a single
@@ -113,6 +123,21 @@ def approx_distinct_orders(lines: DataFrame, key: str, rsd: float = 0.01) -> Dat
     return lines.groupBy(key).agg(F.approx_count_distinct("order_id", rsd).cast("bigint").alias("approx_orders"))
 
 
+def latest_order_lines(lines: DataFrame) -> DataFrame:
+    """Each sale once: of an order sent again only the lines of its latest file, without repetitions.
+
+    ``lines`` are canonical lines with ``file_name`` and ``received_at``. An order is a source
+    and an order id; its latest file is the one received last, then the one with the greatest
+    name. Lines without an order id all stay, because nothing tells a repeat from another sale.
+    """
+    columns = [c for c in lines.columns if c not in ("file_name", "received_at")]
+    with_id = lines.where(F.col("order_id").isNotNull())
+    sent = F.struct("received_at", "file_name")
+    latest = with_id.groupBy("source", "order_id").agg(F.max(sent).alias("latest"))
+    current = with_id.join(latest, ["source", "order_id"]).where(sent == F.col("latest")).select(*columns).distinct()
+    return lines.where(F.col("order_id").isNull()).select(*columns).unionByName(current)
+
+
 def late_lines(lines: DataFrame, max_delay_days: int = 7) -> Column:
     """True for a line whose sale day is more than ``max_delay_days`` before its file arrived."""
     return F.col("event_time") < F.date_sub(F.to_date("received_at"), max_delay_days)

@@ -50,32 +50,30 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def run_forecast(series: DataFrame, keys: Sequence[str] = (), causal: bool = False,
-                 persist_dir: str | None = None, persist_model: bool = True,
+                 persist_dir: str | None = None, persist: Sequence[str] = ("series", "features", "model", "predicted"),
                  target: str = FC.TARGET) -> Forecast:
     """Build features, fit the model of ``target`` per key and backtest it with the baseline.
 
     ``target`` is any numeric series column (daily revenue by default); result
     columns keep their revenue names whatever the target.
 
-    With ``persist_model=False`` only the series and features are written; the
-    model and predictions stay lazy and cost nothing unless used.
+    ``persist`` names the tables to write under ``persist_dir``; the others stay
+    lazy and cost nothing unless used.
     """
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        if not persist_dir or name not in persist:
+            return df
+        return FC.with_series_key(write_table(FC.drop_series_key(df), os.path.join(persist_dir, name)), keys)[0]
+
     series, kcols = FC.with_series_key(series, keys)
-    if persist_dir:
-        series = write_table(series, os.path.join(persist_dir, "series"))
-    features = FT.time_series_features(series, kcols)
-    if persist_dir:
-        features = write_table(features, os.path.join(persist_dir, "features"))
+    series = saved(series, "series")
+    features = saved(FT.time_series_features(series, kcols), "features")
     inputs = FC.CAUSAL_INPUTS if causal else FC.MODEL_INPUTS
     history = FC.history_check(series, kcols)
     model_rows = FC.model_inputs(features, kcols, causal=causal, target=target)
     split = FC.chronological_split(model_rows, kcols)
-    model = FC.fit_linear(split, kcols, inputs, target)
-    if persist_dir and persist_model:
-        model = write_table(model, os.path.join(persist_dir, "model"))
-    predicted = FC.predict(split, model, kcols, inputs)
-    if persist_dir and persist_model:
-        predicted = write_table(predicted, os.path.join(persist_dir, "predicted"))
+    model = saved(FC.fit_linear(split, kcols, inputs, target), "model")
+    predicted = saved(FC.predict(split, model, kcols, inputs), "predicted")
     metrics = FC.regression_metrics(predicted, kcols, target)
     ma_forecast = FC.moving_average_forecast(features, kcols, target=target)
     ma_metrics = FC.moving_average_metrics(ma_forecast, kcols)
@@ -83,6 +81,15 @@ def run_forecast(series: DataFrame, keys: Sequence[str] = (), causal: bool = Fal
                     metrics, ma_forecast, ma_metrics)
 
 
+def deliver(f: Forecast, out: str) -> DataFrame:
+    """Write the scores, the test predictions and the baseline forecast, and return the backtest summary."""
+    tables = {"metrics": f.metrics, "test_predictions": FC.test_predictions(f.predicted, f.kcols, f.target),
+              "ma_forecast": f.ma_forecast}
+    for name, table in tables.items():
+        f.public(table).write.mode("overwrite").parquet(os.path.join(out, name))
+    return f.public(backtest(f))
+
+
 def backtest(f: Forecast) -> DataFrame:
     """One summary row per key (see :func:`forecast.backtest_summary`)."""
     return FC.backtest_summary(f.history, f.split, f.metrics, f.ma_metrics, f.kcols)

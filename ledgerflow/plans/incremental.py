@@ -15,8 +15,9 @@ as one batch. Runs may repeat or stop at any point:
 :class:`OrderLinesTable` is the canonical order-lines table with its quarantine
 (rejected rows carry a ``reason``); :class:`DailyTotalsTable` keeps per-day
 totals current by merging each batch's contribution into the previous version.
-Both work through the Hadoop ``FileSystem`` API, so the same code runs on local
-disks, HDFS or cloud stores.
+A run finds the new files from the file names alone, so a run without any reads
+no other column. Both tables need a file system with an atomic folder rename,
+such as HDFS; plain object stores don't have one.
 """
 
 from __future__ import annotations
@@ -67,12 +68,22 @@ class _Fs:
                 out.append(int(name[len(prefix):]))
         return sorted(out)
 
-    def mkdirs(self) -> None:
-        self.fs.mkdirs(self.root)
+    def staging(self) -> str:
+        """The name of a new hidden folder."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        self.fs.mkdirs(self.child(name))
+        return name
 
+    def discard(self, staging: str) -> None:
+        """Remove a hidden folder that this run made and doesn't commit."""
+        self.fs.delete(self.child(staging), True)
 
-def _staging_name() -> str:
-    return f"_staging-{uuid.uuid4().hex}"
+
+def write_new_files(feeds: Sequence[tuple[Feed, DataFrame]], applied: DataFrame, path: str) -> DataFrame:
+    """Write and return the names of the feeds' files that aren't applied yet."""
+    seen = reduce(DataFrame.union, [raw.select("file_name") for _, raw in feeds]).distinct()
+    seen.join(applied, "file_name", "left_anti").write.parquet(path)
+    return applied.sparkSession.read.schema("file_name string").parquet(path)
 
 
 # --------------------------------------------------------------------------- canonical lines
@@ -124,26 +135,20 @@ class OrderLinesTable:
         rows = self._rows()
         if rows is None:
             return self.spark.createDataFrame([], "source string, file_name string, line_no bigint, reason string, "
-                                                  "raw_price string, raw_date string")
-        return rows.where(F.col("reason").isNotNull()).select("source", "file_name", "line_no", "reason",
-                                                              "raw_price", "raw_date")
+                                                  "raw_price string, raw_date string, line string")
+        return rows.where(F.col("reason").isNotNull()).select(*IG.REJECT_COLUMNS)
 
     def stage(self, feeds: Sequence[tuple[Feed, DataFrame]], aliases: Mapping[str, str]) -> StagedBatch | None:
         """Write the rows of not-yet-applied files to a hidden staging folder."""
-        applied = self.applied_files()
-        parts = []
-        for feed, raw in feeds:
-            new = raw.join(applied, on="file_name", how="left_anti")
-            parts.append(IG.ledger_rows(IG.feed_rows_from(new, feed, aliases, _headers(feed, raw)).rows).drop("kept"))
-        batch = reduce(DataFrame.unionByName, parts)
-        self._fs.mkdirs()
-        staging = _staging_name()
-        batch.write.parquet(f"{self.root}/{staging}")
-        staged_files = self.spark.read.parquet(f"{self.root}/{staging}").select("file_name").distinct()
-        staged_files.write.parquet(f"{self.root}/{staging}/_files")
-        files = self.spark.read.parquet(f"{self.root}/{staging}/_files").count()
+        staging = self._fs.staging()
+        new_files = write_new_files(feeds, self.applied_files(), f"{self.root}/{staging}/_files")
+        files = new_files.count()
         if files == 0:
+            self._fs.discard(staging)
             return None
+        parts = [IG.ledger_rows(IG.feed_rows_from(raw.join(new_files, "file_name", "left_semi"), feed, aliases,
+                                                  _headers(feed, raw)).rows) for feed, raw in feeds]
+        reduce(DataFrame.unionByName, parts).write.mode("append").parquet(f"{self.root}/{staging}")
         done = self._fs.numbered(self.PREFIX)
         return StagedBatch(staging, (done[-1] + 1) if done else 0, files)
 
@@ -172,9 +177,8 @@ class DailyTotalsTable:
     """Per-day totals kept current by merging each batch of new files into the last version.
 
     Each version folder holds ``totals`` (one row per day) and ``files`` (every
-    file applied so far). A new version is the previous totals full-outer-joined
-    with the batch's own daily totals on ``date`` and summed: days the batch
-    touches grow, new days appear, other days are copied unchanged.
+    file applied so far). A new version sums the previous totals and the batch's own by
+    ``date``: days the batch touches grow, new days appear, others stay as they are.
     """
 
     PREFIX = "version="
@@ -204,29 +208,18 @@ class DailyTotalsTable:
     def merge(self, feeds: Sequence[tuple[Feed, DataFrame]], aliases: Mapping[str, str]) -> int:
         """Merge the files not yet applied; returns the number of files merged."""
         applied = self.applied_files()
-        new_rows = []
-        new_files = []
-        for feed, raw in feeds:
-            new = raw.join(applied, on="file_name", how="left_anti")
-            new_files.append(new.select("file_name"))
-            new_rows.append(IG.canonical_lines(IG.feed_rows_from(new, feed, aliases, _headers(feed, raw)).rows))
-        files = reduce(DataFrame.unionByName, new_files).distinct()
-        batch = SR.daily_totals(reduce(DataFrame.unionByName, new_rows))
-        old = self.totals()
-        merged = (old.alias("o").join(batch.alias("b"), on="date", how="full_outer")
-                  .select("date", *[(F.coalesce(F.col(f"o.{m}"), F.lit(0)) + F.coalesce(F.col(f"b.{m}"), F.lit(0)))
-                                    .cast(t).alias(m) for m, t in (("daily_orders", "bigint"),
-                                                                   ("daily_revenue", "double"),
-                                                                   ("daily_quantity", "double"))]))
-        self._fs.mkdirs()
-        staging = _staging_name()
-        files.write.parquet(f"{self.root}/{staging}/batch_files")
-        n = self.spark.read.parquet(f"{self.root}/{staging}/batch_files").count()
+        staging = self._fs.staging()
+        new_files = write_new_files(feeds, applied, f"{self.root}/{staging}/batch_files")
+        n = new_files.count()
         if n == 0:
+            self._fs.discard(staging)
             return 0
+        lines = [IG.canonical_lines(IG.feed_rows_from(raw.join(new_files, "file_name", "left_semi"), feed, aliases,
+                                                      _headers(feed, raw)).rows) for feed, raw in feeds]
+        both = self.totals().unionByName(SR.daily_totals(reduce(DataFrame.unionByName, lines)))
+        merged = both.groupBy("date").agg(*[F.sum(m).alias(m) for m in SR.MEASURES])
         merged.write.parquet(f"{self.root}/{staging}/totals")
-        applied.unionByName(self.spark.read.parquet(f"{self.root}/{staging}/batch_files")) \
-            .write.parquet(f"{self.root}/{staging}/files")
+        applied.unionByName(new_files).write.parquet(f"{self.root}/{staging}/files")
         versions = self._fs.numbered(self.PREFIX)
         if not self._fs.rename(staging, f"{self.PREFIX}{(versions[-1] + 1) if versions else 0}"):
             raise RuntimeError(f"could not commit a new version under {self.root}")

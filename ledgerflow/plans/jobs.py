@@ -14,12 +14,15 @@ windows over one row per day and key.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import with_sale_date
+from ledgerflow.functions.text import normalize_product as normalize_product_text
 from ledgerflow.functions.text import repair_thousands as repair_thousands_text
 from ledgerflow.operators import features as FT
 from ledgerflow.operators import forecast as FC
@@ -27,7 +30,7 @@ from ledgerflow.operators import ingest as IG
 from ledgerflow.operators import reports as RP
 from ledgerflow.operators import series as SR
 from ledgerflow.operators.harmonize import header_report
-from ledgerflow.plans.forecasting import Forecast, backtest, run_forecast, write_table
+from ledgerflow.plans.forecasting import Forecast, backtest, deliver, run_forecast, write_table
 from ledgerflow.session import run_dir
 from ledgerflow.sources.tables import Feed, load_aliases, read_table
 
@@ -45,14 +48,28 @@ def _one_feed(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     return IG.canonical_lines(rows)
 
 
+def write_ledger(rows: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write annotated rows as two tables: canonical ``order_lines`` and the ``quarantine`` of rejected rows.
+
+    The rows are parsed once; they wait on the executors' disks while both tables are written.
+    """
+    ledger = IG.ledger_rows(rows).persist(StorageLevel.DISK_ONLY)
+    lines = write_table(ledger.where(F.col("reason").isNull()).select(*IG.CANONICAL_COLUMNS), os.path.join(out, "order_lines"))
+    rejected = write_table(ledger.where(F.col("reason").isNotNull()).select(*IG.REJECT_COLUMNS), os.path.join(out, "quarantine"))
+    ledger.unpersist()
+    return lines, rejected
+
+
 def ingest_store_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical order lines of the web store export."""
     return _one_feed(spark, tables_dir, STORE)
 
 
 def ingest_market_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Canonical order lines of the marketplace's raw CSV lines (repaired; overlong lines left out)."""
-    return _one_feed(spark, tables_dir, MARKET)
+    """Canonical order lines of the marketplace's raw CSV lines; overlong ones are written to a quarantine."""
+    rows = IG.feed_rows(spark, tables_dir, MARKET, load_aliases(spark, tables_dir)).rows
+    lines, _ = write_ledger(rows, run_dir(spark, "ingest_market_feed"))
+    return lines
 
 
 def ingest_manual_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,21 +88,8 @@ def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_feed_rows(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Parse every feed once and write its rows partitioned by ``kept``.
-
-    Returns the canonical order lines (``kept=true``) and the quarantine of
-    rejected rows (``kept=false``), both read back from what was written.
-    """
-    feeds = IG.all_feed_rows(spark, tables_dir)
-    rows = reduce(DataFrame.unionByName, [IG.ledger_rows(f.rows) for f in feeds])
-    path = os.path.join(out, "feed_rows")
-    rows.write.mode("overwrite").partitionBy("kept").parquet(path)
-    written = spark.read.parquet(path)
-    # Partition values come back as text; comparing text also prunes the other partition.
-    kept = F.col("kept").cast("string") == "true"
-    lines = written.where(kept).select(*IG.CANONICAL_COLUMNS)
-    rejected = written.where(~kept).select(*IG.REJECT_COLUMNS)
-    return lines, rejected
+    """The canonical order lines of all feeds and their quarantine, written as two tables."""
+    return write_ledger(reduce(DataFrame.unionByName, [f.rows for f in IG.all_feed_rows(spark, tables_dir)]), out)
 
 
 def unified_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,14 +114,15 @@ def repair_thousands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_mixed_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw date text of the feeds and the day it is read as."""
     feeds = IG.all_feed_rows(spark, tables_dir)
-    texts = reduce(DataFrame.unionByName, [IG.raw_date_texts(f.rows) for f in feeds]).distinct()
-    return with_sale_date(texts, "raw_text", "event_time")
+    texts = reduce(DataFrame.unionByName, [IG.raw_texts(f.raw, "raw_date") for f in feeds])
+    return with_sale_date(texts.select(F.col("raw_date").alias("raw_text")).dropna().distinct(), "raw_text", "event_time")
 
 
 def normalize_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's distinct raw product texts and their canonical names."""
     feeds = IG.all_feed_rows(spark, tables_dir)
-    return reduce(DataFrame.unionByName, [IG.raw_product_map(f.rows) for f in feeds])
+    texts = reduce(DataFrame.unionByName, [IG.raw_texts(f.raw, "raw_product") for f in feeds])
+    return texts.withColumn("product", normalize_product_text(F.col("raw_product")))
 
 
 def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,9 +132,17 @@ def ingest_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write and return the quarantine: every feed row ingestion leaves out, with the reason."""
-    _, rejected = write_feed_rows(spark, tables_dir, run_dir(spark, "rejected_order_lines"))
-    return rejected
+    """Write the quarantine, every feed row ingestion leaves out, and return the reasons."""
+    feeds = IG.all_feed_rows(spark, tables_dir)
+    rejected = reduce(DataFrame.unionByName, [IG.rejected_rows(f.rows) for f in feeds])
+    path = os.path.join(run_dir(spark, "rejected_order_lines"), "quarantine")
+    return write_table(rejected, path).select(*IG.REPORT_COLUMNS)
+
+
+def deduplicated_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sale once: re-sent orders in their latest version and without repeated lines."""
+    lines = RP.latest_order_lines(order_lines_with_delivery(spark, tables_dir))
+    return write_table(lines, os.path.join(run_dir(spark, "deduplicated_order_lines"), "order_lines"))
 
 
 # --------------------------------------------------------------------------- reports
@@ -160,6 +173,11 @@ def weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(report, os.path.join(run_dir(spark, "weekly_summary"), "weekly_summary")).orderBy("week_start")
 
 
+def product_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekly report split by product, for assortment reviews."""
+    return RP.weekly_summary(order_lines(spark, tables_dir), PRODUCT)
+
+
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.daily_totals(order_lines(spark, tables_dir)).orderBy("date")
 
@@ -258,41 +276,45 @@ def feature_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- forecast
 
+FEATURES = ("series", "features")
+MODEL = (*FEATURES, "model")
+PREDICTIONS = (*MODEL, "predicted")
+
+
 def _forecast(spark: SparkSession, tables_dir: str, job: str, keys=(), causal: bool = False,
-              persist: bool = True) -> Forecast:
+              persist: Sequence[str] = PREDICTIONS) -> Forecast:
     """The forecast chain for one job.
 
-    Jobs whose outputs branch (fit, predictions, baseline) write the series,
-    features, model and predictions under a fresh run folder, so ingestion runs
-    once; single-branch jobs (``persist=False``) stay one lazy plan.
+    ``persist`` names the tables that the job's outputs branch from; they are
+    written under a fresh run folder, so ingestion runs once. Jobs with a single
+    branch name none and stay one lazy plan.
     """
-    out = run_dir(spark, job) if persist else None
-    return run_forecast(_series(spark, tables_dir, keys), keys, causal=causal, persist_dir=out)
+    return run_forecast(_series(spark, tables_dir, keys), keys, causal, run_dir(spark, job) if persist else None, persist)
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "model_inputs", persist=False)
+    f = _forecast(spark, tables_dir, "model_inputs", persist=())
     return f.public(f.model_rows).orderBy("date")
 
 
 def history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "history_check", persist=False)
+    f = _forecast(spark, tables_dir, "history_check", persist=())
     return f.public(f.history)
 
 
 def chronological_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "chronological_split", persist=False)
+    f = _forecast(spark, tables_dir, "chronological_split", persist=())
     return f.public(f.split.select(*f.kcols, "date", "day_index", "split")).orderBy("date")
 
 
 def feature_standardization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "feature_standardization")
+    f = _forecast(spark, tables_dir, "feature_standardization", persist=MODEL)
     return f.public(FC.standardization(f.model, f.kcols, f.inputs))
 
 
 def train_revenue_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the fitted model; the model and its standardisation are persisted."""
-    f = _forecast(spark, tables_dir, "train_revenue_model")
+    f = _forecast(spark, tables_dir, "train_revenue_model", persist=MODEL)
     return f.public(FC.coefficients(f.model, f.kcols, f.inputs).drop("target_std"))
 
 
@@ -303,6 +325,12 @@ def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(tests, os.path.join(run_dir(spark, "test_predictions"), "test_predictions")).orderBy("date")
 
 
+def causal_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out days with the predictions of the leak-free model, so its errors can be seen day by day."""
+    f = _forecast(spark, tables_dir, "causal_test_predictions", causal=True, persist=MODEL)
+    return f.public(FC.test_predictions(f.predicted, f.kcols, f.target)).orderBy("date")
+
+
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _forecast(spark, tables_dir, "regression_metrics")
     return f.public(f.metrics)
@@ -320,7 +348,7 @@ def fit_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "top_features")
+    f = _forecast(spark, tables_dir, "top_features", persist=MODEL)
     return f.public(FC.top_features(f.model, f.kcols, f.inputs)).orderBy("rank")
 
 
@@ -330,26 +358,26 @@ def sample_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "target_profile")
+    f = _forecast(spark, tables_dir, "target_profile", persist=FEATURES)
     return f.public(FC.target_profile(f.model_rows, f.split, f.kcols, len(f.inputs), f.target))
 
 
 def moving_average_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The baseline backtest, written to the shared folder and read back."""
-    f = _forecast(spark, tables_dir, "moving_average_forecast", persist=False)
+    f = _forecast(spark, tables_dir, "moving_average_forecast", persist=())
     path = os.path.join(run_dir(spark, "moving_average_forecast"), "ma_forecast")
     return write_table(f.public(f.ma_forecast), path).orderBy("date")
 
 
 def moving_average_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "moving_average_metrics", persist=False)
+    f = _forecast(spark, tables_dir, "moving_average_metrics", persist=())
     return f.public(f.ma_metrics)
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole forecast from the feeds in one row; features, model and predictions are persisted."""
-    f = _forecast(spark, tables_dir, "forecast_backtest")
-    return f.public(backtest(f))
+    """The whole forecast from the feeds in one row; every table of it is written."""
+    out = run_dir(spark, "forecast_backtest")
+    return deliver(run_forecast(_series(spark, tables_dir), persist_dir=out), out)
 
 
 # --------------------------------------------------------------------------- per product
@@ -374,7 +402,7 @@ def product_time_series_features(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def product_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _forecast(spark, tables_dir, "product_history_check", PRODUCT, persist=False).history
+    return _forecast(spark, tables_dir, "product_history_check", PRODUCT, persist=()).history
 
 
 def product_revenue_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,7 +411,7 @@ def product_revenue_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_moving_average_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _forecast(spark, tables_dir, "product_moving_average_backtest", PRODUCT, persist=False).ma_metrics
+    return _forecast(spark, tables_dir, "product_moving_average_backtest", PRODUCT, persist=()).ma_metrics
 
 
 def product_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,7 +422,7 @@ def product_test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = _forecast(spark, tables_dir, "product_top_features", PRODUCT)
+    f = _forecast(spark, tables_dir, "product_top_features", PRODUCT, persist=MODEL)
     return FC.top_features(f.model, f.kcols, f.inputs)
 
 
@@ -405,25 +433,28 @@ def product_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame
     return write_table(backtest(f), path)
 
 
+def product_next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's revenue on the first day after its history, which no backtest covers."""
+    out = run_dir(spark, "product_next_day_forecast")
+    series = write_table(_series(spark, tables_dir, PRODUCT), os.path.join(out, "series"))
+    features = write_table(FT.time_series_features(FC.with_next_day(series, PRODUCT), PRODUCT), os.path.join(out, "features"))
+    return FC.next_day_forecast(series, features, PRODUCT)
+
+
 # --------------------------------------------------------------------------- end to end
 
 def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From the raw exports to every written output; returns the forecast summary row.
 
-    Writes, under one run folder: the feed rows split into canonical order lines
-    and the quarantine of rejected rows (one parse of the feeds), the daily
-    change and weekly reports, the daily series, feature table, fitted model,
-    test predictions and baseline forecast. Every later step reads the written
-    lines back.
+    Writes, under one run folder: the canonical order lines and the quarantine of
+    rejected rows (one parse of the feeds), the daily change and weekly reports,
+    and all tables of the forecast. Everything after the lines is built from
+    their daily totals.
     """
     out = run_dir(spark, "end_to_end")
     lines, _ = write_feed_rows(spark, tables_dir, out)
     totals = write_table(SR.daily_totals(lines), os.path.join(out, "daily_totals"))
-    RP.daily_revenue_change(totals).write.mode("overwrite").parquet(os.path.join(out, "daily_revenue_change"))
-    RP.weekly_summary(lines).write.mode("overwrite").parquet(os.path.join(out, "weekly_summary"))
-    series = write_table(SR.daily_series(totals), os.path.join(out, "daily_series"))
-    f = run_forecast(series, persist_dir=out)
-    FC.drop_series_key(FC.test_predictions(f.predicted, f.kcols, f.target)).write.mode("overwrite") \
-        .parquet(os.path.join(out, "test_predictions"))
-    f.public(f.ma_forecast).write.mode("overwrite").parquet(os.path.join(out, "ma_forecast"))
-    return write_table(f.public(backtest(f)), os.path.join(out, "forecast_backtest"))
+    write_table(RP.daily_revenue_change(totals), os.path.join(out, "daily_revenue_change"))
+    write_table(RP.weekly_summary_of_days(totals), os.path.join(out, "weekly_summary"))
+    summary = deliver(run_forecast(SR.daily_series(totals), persist_dir=out), out)
+    return write_table(summary, os.path.join(out, "forecast_backtest"))

@@ -38,7 +38,7 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | line.rlike(_BLANK_LINE)
 
 
-def parse_lines(lines: DataFrame, n_fields: int, line_col: str = "line") -> DataFrame:
+def parse_lines(lines: DataFrame, n_fields: int | Column, line_col: str = "line") -> DataFrame:
     """Add ``fields`` (array of unquoted values), ``n_fields`` and ``too_many_fields``.
 
     The repaired text is used only when the raw line has more than ``n_fields``

@@ -23,9 +23,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators import ingest as IG
@@ -56,21 +57,28 @@ def canonical_stream(streams: Sequence[DataFrame]) -> DataFrame:
                   [IG.canonical_lines(s, extra=("file_name", "received_at")) for s in streams])
 
 
-def rejected_stream(streams: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [IG.rejected_rows(s) for s in streams])
+def start_order_ingest(streams: Sequence[DataFrame], lines_dir: str, quarantine_dir: str,
+                       checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Append canonical lines and quarantined rows to two Parquet tables, exactly once.
+
+    Each batch is parsed once and written to a folder of its own in both tables. A batch
+    that is repeated after a failure replaces its folders, so one checkpoint covers both.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.DISK_ONLY)
+        lines = batch.where(F.col("reason").isNull()).select(*IG.CANONICAL_COLUMNS, "file_name", "received_at")
+        rejected = batch.where(F.col("reason").isNotNull()).select(*IG.REJECT_COLUMNS)
+        for table, path in ((lines, lines_dir), (rejected, quarantine_dir)):
+            _snapshot_writer(path)(table, batch_id)
+        batch.unpersist()
 
+    ledger = reduce(DataFrame.unionByName, [IG.ledger_rows(s) for s in streams])
+    return _start(ledger.writeStream.outputMode("append").foreachBatch(write), checkpoint_dir, available_now)
 
-def start_order_ingest(streams: Sequence[DataFrame], lines_dir: str, quarantine_dir: str,
-                       checkpoint_dir: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Append canonical lines and quarantined rows to Parquet sinks, exactly once."""
-    queries = []
-    for df, path, name in ((canonical_stream(streams), lines_dir, "lines"),
-                           (rejected_stream(streams), quarantine_dir, "quarantine")):
-        w = (df.writeStream.format("parquet").option("path", path)
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}").outputMode("append"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
-    return queries
+
+def _start(writer: DataStreamWriter, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def _snapshot_writer(out_dir: str):
@@ -80,10 +88,7 @@ def _snapshot_writer(out_dir: str):
 
 
 def _start_snapshots(result: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    w = (result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_dir))
-         .option("checkpointLocation", checkpoint_dir))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return _start(result.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_dir)), checkpoint_dir, available_now)
 
 
 def start_daily_totals(lines: DataFrame, out_dir: str, checkpoint_dir: str, max_delay_days: int = 7,
@@ -117,5 +122,6 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     ids = [int(st.getPath().getName()[len(SNAPSHOT_PREFIX):]) for st in fs.listStatus(root)
-           if st.getPath().getName().startswith(SNAPSHOT_PREFIX)]
+           if st.getPath().getName().startswith(SNAPSHOT_PREFIX)
+           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
     return spark.read.parquet(f"{out_dir}/{SNAPSHOT_PREFIX}{max(ids)}")

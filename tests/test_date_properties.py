@@ -5,9 +5,8 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import MONTH_ABBREVIATIONS, MONTH_NAME, YEAR_FIRST, YEAR_LAST, parse_mixed_date
+from ledgerflow.functions.dates import MONTH_ABBREVIATIONS, MONTH_NAME, YEAR_FIRST, YEAR_LAST, with_sale_date
 from ledgerflow.functions.text import WHITE_SPACE
 
 
@@ -53,5 +52,5 @@ def date_text(draw):
 @given(st.lists(date_text(), min_size=1, max_size=400))
 def test_dates_match_plain_python(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "raw string")
-    for row in df.select("raw", parse_mixed_date(F.col("raw")).alias("d")).collect():
+    for row in with_sale_date(df, "raw", "d").collect():
         assert row["d"] == python_date(row["raw"]), row["raw"]

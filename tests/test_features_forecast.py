@@ -187,3 +187,83 @@ def test_keyed_fit_equals_one_fit_per_key(spark):
         for c in FC.CAUSAL_INPUTS:
             assert abs(keyed[product][f"coef__{c}"] - single[f"coef__{c}"]) < 1e-6 * scale, (product, c)
         assert abs(keyed[product]["intercept"] - single["intercept"]) < 1e-6 * scale
+
+
+def test_calendar_columns(spark):
+    """Thursday 29 February to Tuesday 5 March 2024, and a Saturday the 25th."""
+    got = rows(FT.calendar_features(_series(spark, [1.0] * 6, start=dt.date(2024, 2, 29))), *FT.CALENDAR_COLUMNS)
+    assert got[0] == (0, 3, 29, 2, 0, 0, 1) and got[1] == (1, 4, 1, 3, 0, 1, 0)
+    assert got[2] == (2, 5, 2, 3, 1, 1, 0) and got[5] == (5, 1, 5, 3, 0, 1, 0)
+    assert rows(FT.calendar_features(_series(spark, [1.0], start=dt.date(2024, 5, 25))), *FT.CALENDAR_COLUMNS) == [(0, 5, 25, 5, 1, 0, 1)]
+
+
+def test_long_series_smooths_in_linear_time(spark):
+    n = 100_000
+    days = spark.range(n).selectExpr("date_add(DATE'1750-01-01', CAST(id AS INT)) date", "CAST(id % 10 AS DOUBLE) daily_revenue")
+    last = FT.ema(days, "daily_revenue", "e").orderBy(F.desc("date")).limit(1).first()["e"]
+    want = 0.0
+    for i in range(n - 400, n):
+        want = 0.75 * want + 0.25 * (i % 10)
+    assert last == pytest.approx(want, rel=1e-12)
+
+
+def _forecast_of(spark, n=60, **more):
+    rng = np.random.default_rng(8)
+    revenue = [float(x) for x in np.round(rng.gamma(3.0, 300.0, n), 2)]
+    return revenue, run_forecast(_series(spark, revenue, product=more.get("product")), more.get("keys", ()), causal=more.get("causal", False))
+
+
+def test_profile_samples_and_standardization(spark):
+    revenue, f = _forecast_of(spark)
+    y = np.array(revenue[7:])  # 53 modelling rows, of which the last 11 are held out
+    profile = FC.target_profile(f.model_rows, f.split, f.kcols, len(f.inputs)).first()
+    assert (profile["modelling_rows"], profile["n_features"], profile["train_rows"], profile["test_rows"]) == (53, 17, 42, 11)
+    assert (profile["target_min"], profile["target_max"]) == (y.min(), y.max())
+    assert (profile["target_mean"], profile["target_std"]) == pytest.approx((y.mean(), y.std(ddof=1)))
+    scales = {r["feature"]: (r["mean"], r["scale"]) for r in FC.standardization(f.model, f.kcols, f.inputs).collect()}
+    assert scales["day_index"] == pytest.approx((27.5, np.arange(42).std()))
+    assert scales["lag_revenue_1"] == pytest.approx((np.mean(revenue[6:48]), np.std(revenue[6:48])))
+    tests = FC.test_predictions(f.predicted, f.kcols).orderBy("date").collect()
+    assert [r["actual_revenue"] for r in tests] == revenue[49:]
+    for r in tests:
+        assert r["prediction_error"] == pytest.approx(r["actual_revenue"] - r["predicted_revenue"], abs=1e-9)
+        assert r["error_pct"] == pytest.approx(100 * r["prediction_error"] / r["actual_revenue"], abs=0.0051)
+    sample = FC.sample_predictions(FC.test_predictions(f.predicted, f.kcols), f.kcols).orderBy("date").collect()
+    assert [r["date"] for r in sample] == [r["date"] for r in tests[:10]]
+
+
+def test_backtest_row_of_one_product(spark):
+    from ledgerflow.plans.forecasting import backtest
+
+    revenue, f = _forecast_of(spark, product="lamp", keys=["product"], causal=True)
+    row = backtest(f).first()
+    x = np.array(revenue)
+    errors = np.array([x[i] - x[i - 7 : i].mean() for i in range(7, 60)])
+    shares = np.array([round(float(np.rint(e / v * 1e4) / 1e2), 2) for e, v in zip(errors, x[7:], strict=True)])
+    tests = FC.test_predictions(f.predicted, f.kcols).toPandas()
+    e, y = tests.prediction_error.to_numpy(), tests.actual_revenue.to_numpy()
+    r2 = 1 - (e**2).sum() / ((y - y.mean()) ** 2).sum()
+    assert (row["product"], row["dense_days"], row["status"], row["train_rows"], row["test_rows"]) == ("lamp", 60, "ok", 42, 11)
+    assert (row["test_r2"], row["test_mae"], row["test_rmse"]) == pytest.approx((r2, np.abs(e).mean(), np.sqrt((e**2).mean())))
+    assert row["test_mape"] == pytest.approx(np.abs(e / y).mean() * 100)
+    assert row["verdict"] == ("poor" if r2 < 0 else "moderate" if r2 < 0.5 else "good")
+    assert (row["ma_mae"], row["ma_rmse"], row["ma_mape"]) == pytest.approx((np.abs(errors).mean(), np.sqrt((errors**2).mean()), np.abs(shares).mean()))
+
+
+def test_short_series_has_a_row_of_baseline_scores(spark):
+    f = run_forecast(_series(spark, [1.0, 2.0, 3.0, 4.0, 5.0]))
+    assert rows(f.public(f.ma_metrics)) == [(0, None, None, None, 0)]
+
+
+def test_next_day_forecast_equals_least_squares(spark):
+    revenue = [float(x) for x in np.round(np.random.default_rng(9).gamma(3.0, 300.0, 50), 2)]
+    series = _series(spark, revenue, product="lamp").unionByName(_series(spark, [5.0, 7.0], product="pen"))
+    features = FT.time_series_features(FC.with_next_day(series, ["product"]), ["product"])
+    got = {r["product"]: r for r in FC.next_day_forecast(series, features, ["product"]).collect()}
+    assert tuple(got["pen"]) == ("pen", dt.date(2024, 1, 3), "too_short_series", None, 6.0)
+    table = FC.model_inputs(features, ["product"], causal=True).where("product = 'lamp'").orderBy("date").toPandas()
+    x = table[list(FC.CAUSAL_INPUTS)].to_numpy(float)
+    x = np.column_stack([(x - x[:-1].mean(axis=0)) / x[:-1].std(axis=0), np.ones(len(x))])
+    fit = np.linalg.lstsq(x[:-1], np.array(revenue[7:]), rcond=None)[0]
+    assert got["lamp"]["date"] == dt.date(2024, 2, 20)
+    assert (got["lamp"]["predicted_revenue"], got["lamp"]["ma_forecast"]) == pytest.approx((x[-1] @ fit, np.mean(revenue[-7:])))

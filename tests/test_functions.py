@@ -3,8 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import parse_mixed_date, with_sale_date
-from ledgerflow.functions.numbers import lenient_number, round2, with_lenient_number
+from ledgerflow.functions.dates import with_sale_date
+from ledgerflow.functions.numbers import round2, with_lenient_number
 from ledgerflow.functions.text import normalize_product, repair_thousands
 
 DATES = [
@@ -33,12 +33,10 @@ DATES = [
 ]
 
 
-def test_mixed_dates_staged_and_single_expression_agree(spark):
+def test_mixed_dates(spark):
     df = spark.createDataFrame(DATES, "raw string, want date")
-    staged = with_sale_date(df, "raw", "got").withColumn("one", parse_mixed_date(F.col("raw")))
-    for r in staged.collect():
+    for r in with_sale_date(df, "raw", "got").collect():
         assert r["got"] == r["want"], r["raw"]
-        assert r["one"] == r["want"], r["raw"]
 
 
 def test_day_first_feed_prefers_day_first(spark):
@@ -55,8 +53,7 @@ def test_day_first_feed_prefers_day_first(spark):
 ])
 def test_lenient_number(spark, raw, want):
     df = spark.createDataFrame([(raw,)], "raw string")
-    staged = with_lenient_number(df, "raw", "v").withColumn("one", lenient_number(F.col("raw"))).first()
-    assert staged["v"] == want and staged["one"] == want
+    assert with_lenient_number(df, "raw", "v").first()["v"] == want
 
 
 def test_normalize_product(spark):

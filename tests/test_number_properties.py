@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.numbers import lenient_number
+from ledgerflow.functions.numbers import with_lenient_number
 from ledgerflow.functions.text import MISSING_TOKENS, WHITE_SPACE, repair_thousands
 
 _DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
@@ -34,7 +34,7 @@ texts = st.lists(st.text(alphabet="0123456789,.-+eE $a \t", max_size=12), min_si
 @given(texts)
 def test_numbers_match_plain_python(spark, batch):
     df = spark.createDataFrame([(t,) for t in batch], "raw string")
-    got = df.select("raw", lenient_number(F.col("raw")).alias("n"), repair_thousands(F.col("raw")).alias("r"))
+    got = with_lenient_number(df, "raw", "n").withColumn("r", repair_thousands(F.col("raw")))
     for row in got.collect():
         assert row["r"] == python_repair(row["raw"]), row["raw"]
         want = python_number(row["raw"])

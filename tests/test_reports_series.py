@@ -89,3 +89,24 @@ def test_results_ignore_feed_order_and_partitioning(spark):
     a = SR.daily_series(SR.daily_totals(forward)).orderBy("date")
     b = SR.daily_series(SR.daily_totals(shuffled)).orderBy("date")
     assert rows(a) == rows(b)
+
+
+def test_orders_sent_again_count_once(spark):
+    """Order 1 comes again in a later file, with another price; lines without an id all stay."""
+    data = [("1", 5.0, "a", 1, "f1"), ("1", 5.0, "a", 1, "f1"), ("1", 6.0, "a", 2, "f2"), ("1", 6.0, "a", 2, "f2"), ("1", 7.0, "a", 2, "f1"),
+            ("1", 9.0, "b", 1, "f1"), (None, 3.0, "a", 1, "f1"), (None, 3.0, "a", 1, "f1")]
+    lines = spark.createDataFrame(data, "order_id string, price double, source string, received_at int, file_name string")
+    got = RP.latest_order_lines(lines)
+    assert got.columns == ["order_id", "price", "source"]
+    assert sorted(rows(got), key=str) == [("1", 6.0, "a"), ("1", 9.0, "b"), (None, 3.0, "a"), (None, 3.0, "a")]
+
+
+def test_weekly_totals_of_products_add_up(spark):
+    lines = _lines(spark)
+    weekly = {r["week_start"]: r["total_revenue"] for r in RP.weekly_summary(lines).collect()}
+    split = RP.weekly_summary(lines, ["product"])
+    assert split.columns == ["product", "week_start", "week_end", "total_orders", "total_revenue", "total_quantity"]
+    for week, total in weekly.items():
+        assert sum(r["total_revenue"] for r in split.collect() if r["week_start"] == week) == total
+    days = RP.weekly_summary_of_days(SR.daily_totals(lines))
+    assert rows(days) == rows(RP.weekly_summary(lines))
