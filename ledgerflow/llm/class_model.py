@@ -2,9 +2,10 @@
 
 The most frequent words of the corpus are put into classes by exchange clustering: each word
 moves to the class that makes the observed sequence of classes most likely, until few move.
-More words then join the class that fits the contexts they occur in. A word's probability is
-that of its class after the class before it, times that of the word within its class. All
-counts cover the whole corpus; only tables of a fixed number of words are gathered.
+All other words then join the class that fits the contexts they occur in. A word's probability
+is that of its class after the class of the word before it, times that of the word within its
+class. All counts cover the whole corpus, and every word of it has a class. Tasks hold those of
+the most frequent words in memory; the others' are joined, so that any number of them will do.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.lookup import sums
 from ledgerflow.llm.storage import written
-from ledgerflow.llm.words import SPACES, slices, split_words
+from ledgerflow.llm.words import SPACES, mixed, slices, split_words
 
 #: Stands for the end of a text, which counts as a token.
 END = np.uint64(0)
@@ -90,31 +92,67 @@ def contexts(places: np.ndarray, bounds: np.ndarray, known: int, start: int) ->
     return np.where(inside, places[np.maximum(last - 1, 0)], start)
 
 
-def pair_counts(texts: DataFrame, known: np.ndarray, classes: np.ndarray | None, words: np.ndarray) -> np.ndarray:
-    """How often each of ``words`` (columns; the last is for all others) follows each context.
+def pair_counts(
+    texts: DataFrame, known: np.ndarray, groups: np.ndarray, words: np.ndarray, others: bool = False,
+) -> DataFrame:
+    """``context``, ``word`` (its hash) and ``n``, how often the word follows the context; parts of ``n`` lie in several rows.
 
-    A context is the last token before that is in ``known``, or with ``classes`` its class there.
+    A context is the number in ``groups`` of the last token before that is in ``known``, whose last
+    one is END. Followers are ``words``, which each task counts in an array, and with ``others`` all
+    other tokens as well.
     """
-    sent = texts.sparkSession.sparkContext.broadcast((known, np.arange(len(known)) if classes is None else classes, words))
+    sent = texts.sparkSession.sparkContext.broadcast((known, groups, words))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, groups, words = sent.value
-        before, after, rows = Vocabulary(known), Vocabulary(words), int(groups.max(initial=0)) + 1
-        start = int(before.places(np.array([END]))[0])
-        counts = np.zeros(rows * (len(words) + 1), np.int64)
+        before, after, start = Vocabulary(known), Vocabulary(words), len(known) - 1
+        counts = np.zeros((int(groups.max()) + 1) * len(words), np.int64)
+
+        def rows(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(context), pa.array(word.view(np.int64)), pa.array(n)], ["context", "word", "n"])
+
         for batch in slices(batches, "text"):
             found, bounds = tokens(batch)
-            context = groups[np.minimum(contexts(before.places(found), bounds, len(known), start), len(known) - 1)]
-            pair, n = np.unique(context * (len(words) + 1) + after.places(found), return_counts=True)
+            context, place = groups[contexts(before.places(found), bounds, len(known), start)], after.places(found)
+            listed = place < len(words)
+            pair, n = np.unique(context[listed] * len(words) + place[listed], return_counts=True)
             counts[pair] += n
+            if others and not listed.all():
+                context, found = context[~listed], found[~listed]
+                _, first, n = np.unique(mixed(found) + context.astype(np.uint64), return_index=True, return_counts=True)
+                yield rows(context[first], found[first], n)
         pair = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], ["pair", "n"])
+        if len(pair):
+            yield rows(pair // len(words), words[pair % len(words)], counts[pair])
 
-    table = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    rows = len(known) if classes is None else int(classes.max(initial=0)) + 1
-    counts = np.zeros(rows * (len(words) + 1))
-    counts[table.column("pair").to_numpy()] = table.column("n").to_numpy()
-    return counts.reshape(rows, len(words) + 1)
+    return texts.select("text").mapInArrow(count, "context long, word long, n long")
+
+
+def pair_table(texts: DataFrame, known: np.ndarray) -> np.ndarray:
+    """How often each of the ``known`` tokens (columns) follows each (rows), with others between them left out."""
+    table = pair_counts(texts, known, np.arange(len(known)), known).groupBy("context", "word").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((len(known), len(known)))
+    counts[table.column("context").to_numpy(), Vocabulary(known).places(table.column("word").to_numpy().view(np.uint64))] = table.column("n").to_numpy()
+    return counts
+
+
+def word_classes(pairs: DataFrame, known: np.ndarray, groups: np.ndarray, fit: np.ndarray) -> DataFrame:
+    """``word``, ``n`` and ``class`` of every word in ``pairs``, whose contexts are classes.
+
+    ``known`` words have their class in ``groups``. Any other joins the class (column) in which its
+    contexts (rows) have the highest sum of ``fit``.
+    """
+    by_context = [F.sum(F.when(F.col("context") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(fit))]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = Vocabulary(known)
+        for batch in batches:
+            n = np.stack([column.to_numpy() for column in batch.columns[1:]], axis=1)
+            place = listed.places(batch.column("word").to_numpy().view(np.uint64))
+            own = np.where(place < len(known), np.append(groups, 0)[place], (n @ fit).argmax(axis=1))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n.sum(axis=1)), pa.array(own)], ["word", "n", "class"])
+
+    return pairs.groupBy("word").agg(*by_context).mapInArrow(choose, "word long, n long, class long")
 
 
 def xlogx(x: np.ndarray) -> np.ndarray:
@@ -163,59 +201,146 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 12) -> np.nd
 
 
 @dataclass
-class ClassModel:
-    """Log10 probabilities: of classes after contexts, and of words within their class.
+class Listed:
+    """The most frequent words with their counts and classes; the last class is that of words never seen.
 
-    ``words`` have a class in ``own``; all others share the last class and have a probability by
-    their count, which is looked up in ``frequent`` or else in the corpus's ``counts``.
+    Words with a count below the level ``least`` aren't listed. ``start`` is the class before a text.
     """
 
-    known: np.ndarray
-    groups: np.ndarray
     words: np.ndarray
+    n: np.ndarray
+    own: np.ndarray
+    least: int
+    start: int
+
+
+@dataclass
+class ClassModel:
+    """Log10 probabilities: of classes after classes, and of words within their class.
+
+    ``own`` and ``emission`` are those of the listed words, with words never seen at the end.
+    ``sizes`` has the log10 count of each class.
+    """
+
+    listed: Listed
     own: np.ndarray
     emission: np.ndarray
     transition: np.ndarray
-    frequent: np.ndarray
-    frequent_n: np.ndarray
-    least: int
+    sizes: np.ndarray
     total: int
     distinct: int
-    rest: float
+
+
+def with_classes(documents: DataFrame, listed: Listed, classes: DataFrame) -> DataFrame:
+    """Each text as the classes of its tokens.
+
+    Returns ``rest`` (the columns but ``text``), ``n_tokens``, ``n_known`` (tokens seen in training),
+    ``more`` and ``logs`` (sums of log10 of their counts, with and without one added), ``own`` (a
+    16-bit class for each token) and ``found`` (places and classes that replace those in ``own``).
+    """
+    sent = documents.sparkSession.sparkContext.broadcast(listed)
+    unseen = int(listed.own[-1])
+
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, part, row = sent.value, TaskContext.get().partitionId(), 0
+        words, n = Vocabulary(listed.words), np.append(listed.n, 0)
+        logs = np.stack([n > 0, np.log10(n + 1.0), np.log10(np.maximum(n, 1))], axis=1)
+        for batch in slices(batches, "text"):
+            found, bounds = tokens(batch)
+            place = words.places(found)
+            own = pa.py_buffer(listed.own[place].astype(np.uint16))
+            own = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((bounds * 2).astype(np.int32)), own])
+            rare = np.flatnonzero(place == len(listed.words))
+            at = rare - np.repeat(bounds[:-1], np.diff(np.searchsorted(rare, bounds)))
+            lists = pa.StructArray.from_arrays([pa.array(at), pa.array(found[rare].view(np.int64))], ["at", "word"])
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, bounds), pa.int32()), lists)
+            ids = (part << 40) + row + np.arange(batch.num_rows)
+            row += batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids), batch.column("rest"), pa.array(np.diff(bounds)), *map(pa.array, sums(logs[place], bounds).T), own, lists],
+                ["row", "rest", "n_tokens", "known", "more", "logs", "own", "rare"],
+            )
+
+    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in documents.columns if c != "text"])
+    packed = documents.select(rest.alias("rest"), "text")
+    kind = packed.schema["rest"].dataType.simpleString()
+    rows = written(packed.mapInArrow(
+        classify, f"row long, rest {kind}, n_tokens long, known double, more double, logs double, own binary, rare array<struct<at: long, word: long>>",
+    ), "classified")
+    rare = (
+        rows.select("row", F.inline("rare")).join(classes.where((level() < listed.least) & (F.col("class") < unseen)), "word")
+        .groupBy("row").agg(
+            F.count("*").alias("known_"), F.sum(F.log10(F.col("n") + 1)).alias("more_"), F.sum(F.log10("n")).alias("logs_"),
+            F.collect_list(F.struct("at", "class")).alias("found"),
+        )
+    )
+    added = [(F.col(c) + F.coalesce(f"{c}_", F.lit(0))).alias(c) for c in ("known", "more", "logs")]
+    return rows.join(rare, "row", "left").select("rest", "n_tokens", *added, "own", "found")
+
+
+def class_pairs(batch: pa.RecordBatch, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class before each token, its own, and the texts' bounds, from rows of ``with_classes``."""
+    column, found = batch.column("own").cast(pa.large_binary()), batch.column("found")
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    own = np.frombuffer(column.buffers()[2], np.uint16, (bounds[-1] - bounds[0]) // 2, bounds[0]).astype(np.int64)
+    bounds = (bounds - bounds[0]) // 2
+    at, classes = pc.list_flatten(found).flatten()
+    own[bounds[pc.list_parent_indices(found).to_numpy()] + at.to_numpy()] = classes.to_numpy()
+    before = np.roll(own, 1)
+    before[bounds[:-1]] = start
+    return before, own, bounds
+
+
+def transition_counts(texts: DataFrame, listed: Listed, classes: DataFrame) -> np.ndarray:
+    """How often each class (column) follows each (row)."""
+    size, start = int(listed.own[-1]) + 1, listed.start
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size, np.int64)
+        for batch in slices(batches, "own"):
+            before, own, _ = class_pairs(batch, start)
+            counts += np.bincount(before * size + own, minlength=size * size)
+        pair = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(counts[pair])], ["pair", "n"])
+
+    rows = with_classes(texts.select("text"), listed, classes).select("own", "found")
+    table = rows.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size * size)
+    counts[table.column("pair").to_numpy()] = table.column("n").to_numpy()
+    return counts.reshape(size, size)
 
 
 def train_classes(
     texts: DataFrame, classes: int = 24, clustered: int = 1000, classed: int = 20_000, frequent: int = 1_000_000,
 ) -> tuple[ClassModel, DataFrame]:
-    """Learn from the ``text`` column; returns the model and the counts of all tokens.
+    """Learn from the ``text`` column; returns the model and the counts and classes of all tokens.
 
-    ``clustered`` words go through exchange clustering, ``classed`` words get a class at all, and
-    the counts of at most ``frequent`` words are sent to every task; the others' stay in the table.
+    ``clustered`` words go through exchange clustering; all others join one of its classes. The
+    other numbers only bound memory: tasks count the contexts of ``classed`` words in arrays, and
+    hold the counts and classes of at most ``frequent`` words. Those of the rest stay in tables.
     """
     counts = written(token_counts(texts), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    listed, listed_n, least = most_frequent(counts, frequent)
-    words, n = listed[:classed], listed_n[:classed]
+    words, _, least = most_frequent(counts, frequent)
     known = np.append(words[words != END][: clustered - 1], END)
-    groups = exchange_classes(pair_counts(texts, known, None, known)[:, :-1], classes)
-    pairs = pair_counts(texts, known, groups, words)
-    place = Vocabulary(words).places(known)
-    own = np.zeros(len(words) + 1, np.int64)
-    own[-1] = classes
-    inside = place < len(words)
-    first = np.zeros((len(pairs), classes))
-    np.add.at(first.T, groups[inside], pairs[:, place[inside]].T)
-    share = np.log((first + 0.1) / (first.sum(axis=0) + 0.1 * len(pairs)))
-    own[:-1] = (pairs[:, :-1].T @ share).argmax(axis=1)
-    own[place[inside]] = groups[inside]
-    by_class = np.zeros((len(pairs), classes + 1))
-    np.add.at(by_class.T, own, pairs.T)
-    overall = (by_class.sum(axis=0) + 0.5) / (by_class.sum() + 0.5 * (classes + 1))
-    transition = np.log10((by_class + SHRINKAGE * overall) / (by_class.sum(axis=1, keepdims=True) + SHRINKAGE))
-    in_class = np.bincount(own[:-1], n, classes + 1)
-    rest = float(np.log10(total - n.sum() + distinct - len(words) + 1))
-    emission = np.append(np.log10(n / in_class[own[:-1]]), 0)
-    return ClassModel(known, groups, words, own, emission, transition, listed, listed_n, least, total, distinct, rest), counts
+    pairs = pair_table(texts, known)
+    groups = exchange_classes(pairs, classes)
+    member = np.eye(classes)[groups]
+    first = member.T @ pairs @ member
+    fit = np.log((first + 0.1) / (first.sum(axis=0) + 0.1 * classes))
+    table = written(word_classes(pair_counts(texts, known, groups, words[:classed], others=True), known, groups, fit), "classes")
+
+    rows = table.where(level() >= least).toArrow()
+    words, n, own = (rows.column(c).to_numpy() for c in ("word", "n", "class"))
+    listed = Listed(words.view(np.uint64), n, np.append(own, classes), least, int(groups[-1]))
+    by_class = transition_counts(texts, listed, table)[:, :-1]
+    overall = (by_class.sum(axis=0) + 0.5) / (by_class.sum() + 0.5 * classes)
+    after = (by_class + SHRINKAGE * overall) / (by_class.sum(axis=1, keepdims=True) + SHRINKAGE)
+    unseen = 1 / (total + distinct + 1)
+    transition = np.log10(np.column_stack([after * max(1 - unseen, 1e-9), np.full(classes + 1, unseen)]))
+    sizes = np.log10(np.append(np.maximum(by_class.sum(axis=0), 1), 1))
+    emission = np.append(np.log10(n), 0) - sizes[listed.own]
+    return ClassModel(listed, listed.own, emission, transition, sizes, total, distinct), table
 
 
 def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -224,44 +349,23 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame) -> D
     Returns all columns but ``text``, and ``n_tokens`` (words and one end), ``n_known`` (those
     seen in training), ``base_score`` (each token on its own, with one added to its count) and
     ``score`` (the class model), which replace columns of these names. A null or empty text is
-    its end alone. Counts of rare words are joined, so they need not fit into memory.
+    its end alone. Counts and classes of rare words are joined, so they need not fit into memory.
+    A word never seen in training is as likely in both scores.
     """
-    sent = documents.sparkSession.sparkContext.broadcast(model)
-    made = ["n_tokens", "n_known", "base_score", "score", "text"]
+    made = ["n_tokens", "n_known", "base_score", "score"]
+    values, start = model.transition - model.sizes, model.listed.start
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, part, row = sent.value, TaskContext.get().partitionId(), 0
-        known, words, frequent = map(Vocabulary, (model.known, model.words, model.frequent))
-        logs = np.log10(np.append(model.frequent_n, 0) + 1.0)
-        start = int(known.places(np.array([END]))[0])
-        for batch in slices(batches, "text"):
-            found, bounds = tokens(batch)
-            context = contexts(known.places(found), bounds, len(model.known), start)
-            place, at = words.places(found), frequent.places(found)
-            listed, other = at < len(model.frequent), place == len(model.words)
-            values = model.transition[model.groups[context], model.own[place]] + model.emission[place] + other * (logs[at] - model.rest)
-            totals = sums(np.stack([listed, logs[at], values], axis=1), bounds)
-            unlisted = np.flatnonzero(~listed)
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(unlisted, bounds), pa.int32()), pa.array(found[unlisted].view(np.int64)))
-            ids = (part << 40) + row + np.arange(batch.num_rows)
-            row += batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), batch.column("rest"), pa.array(np.diff(bounds)), *map(pa.array, totals.T), lists],
-                ["row", "rest", "n_tokens", "known", "base", "class", "rare"],
-            )
-
-    rest = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in documents.columns if c not in made])
-    packed = documents.select(rest.alias("rest"), "text")
-    kind = packed.schema["rest"].dataType.simpleString()
-    scored = written(packed.mapInArrow(score, f"row long, rest {kind}, n_tokens long, known double, base double, class double, rare array<long>"), "scores")
-    rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts.where(level() < model.least), "word")
-        .groupBy("row").agg(F.count("*").alias("seen"), F.sum(F.log10(F.col("n") + 1)).alias("more"))
-    )
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
-        *[F.col(f"rest.`{c}`") for c in documents.columns if c not in made],
-        "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).cast("long").alias("n_known"),
-        (F.col("base") + more - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
-        (F.col("class") + more).alias("score"),
+        for batch in slices(batches, "own"):
+            before, own, bounds = class_pairs(batch, start)
+            kept = [name for name in batch.schema.names if name not in ("own", "found")]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sums(values[before, own], bounds))], [*kept, "class"])
+
+    rows = with_classes(documents.drop(*made), model.listed, counts)
+    kind = rows.schema["rest"].dataType.simpleString()
+    return rows.mapInArrow(score, f"rest {kind}, n_tokens long, known double, more double, logs double, class double").select(
+        *[F.col(f"rest.`{c}`") for c in documents.columns if c not in (*made, "text")],
+        "n_tokens", F.col("known").cast("long").alias("n_known"),
+        (F.col("more") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
+        (F.col("class") + F.col("logs")).alias("score"),
     )

@@ -55,3 +55,25 @@ def test_without_texts(spark):
     model, counts = train_classes(empty)
     assert score_texts(empty, model, counts).count() == 0
     assert math.isfinite(score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model, counts).first().score)
+
+
+@pytest.mark.parametrize("frequent", [40, 1_000_000])
+def test_every_word_has_a_class_and_is_a_context(spark, frequent):
+    rng = random.Random(3)
+    common, rare = ([[f"{c}{kind}{i}" for i in range(n)] for c in "abc"] for kind, n in (("", 5), ("rare", 200)))
+
+    def text(start, words):  # words of the three groups take turns; every second turn is a rare word
+        return " ".join(rng.choice((words if i % 2 else common)[(start + i) % 3]) for i in range(40))
+
+    texts = [(text(i % 3, rare),) for i in range(300)]
+    model, counts = train_classes(spark.createDataFrame(texts, "text string"), classes=4, clustered=16, classed=20, frequent=frequent)
+    found = {r.word: (r.n, r["class"]) for r in counts.collect()}
+    n = Counter(w for (t,) in texts for w in [*t.split(), None])
+    assert len(found) == len(n) and sum(x for x, _ in found.values()) == sum(n.values())
+    assert {x for _, x in found.values()} <= set(range(4))
+
+    between = [w for w in rare[1] if n[w]][:100]
+    rows = [(i, f"{common[0][0]} {word} {common[after][0]}") for i, word in enumerate(between) for after in (2, 0)]
+    scored = score_texts(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "text LIKE '% c%' usual"), model, counts)
+    usual, odd = (sum(r.score for r in scored.collect() if r.usual == kind) for kind in (True, False))
+    assert usual > odd + 0.5 * len(between)
