@@ -28,3 +28,10 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert line not in kept[101].text and kept[101].n_chars == len(kept[101].text) and line in kept[100].text
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == set(kept)
+
+
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([(1, "Paris"), (2, "true or false"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "She lives in Paris."), (2, "Is it true or false?"), (3, f"zero {passage} eleven"), (4, None), (5, "Paris " * 12)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()} == {1, 2, 4, 5}
