@@ -35,9 +35,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop near duplicates: of each group the document with the smallest id stays."""
+    """Drop near duplicates: of each group the document with the smallest id stays.
+
+    Rows that repeat an id and its text are dropped, and so are those that repeat a text without an id.
+    """
     copies = near_duplicates(docs, shingle=5, percent=80).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*_columns(docs))
+    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(*_columns(docs))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,3 +35,9 @@ def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
     spark.createDataFrame([(1, "Paris"), (2, "true or false"), (3, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.createDataFrame([(1, "She lives in Paris."), (2, "Is it true or false?"), (3, f"zero {passage} eleven"), (4, None), (5, "Paris " * 12)], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()} == {1, 2, 4, 5}
+
+
+def test_repeated_rows_stay_once(spark, tmp_path):
+    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (None, "h i j k l m n"), (None, "h i j k l m n"), (None, "o p q r s t u"), (2, "v w x y z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()), key=str) == sorted({*rows}, key=str)
