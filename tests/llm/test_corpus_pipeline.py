@@ -41,3 +41,9 @@ def test_repeated_rows_stay_once(spark, tmp_path):
     rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (None, "h i j k l m n"), (None, "h i j k l m n"), (None, "o p q r s t u"), (2, "v w x y z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path)).collect()), key=str) == sorted({*rows}, key=str)
+
+
+def test_copies_with_blank_lines_leave_nothing(spark, tmp_path):
+    text = "the first paragraph of a text\n\nthe second paragraph of it\n\n\tand the last one"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()} == {1, 3}
