@@ -43,6 +43,13 @@ SIDE_NAMES = frozenset(
     "pagination popup promo promoted promotion related reply replies respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe tags toolbar widget".split()
 )
+#: Names that also mark an element with more after them, as in cookie-notice, or a place before them, as in site-footer.
+SIDE_PREFIXES = (
+    "ad|ads|advert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|"
+    "pagination|popup|promo|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget"
+)
+PLACES = "article|bottom|left|main|page|post|primary|right|secondary|site|top"
+SIDE_NAME = re.compile(rf"(?:(?:{PLACES})[-_]+)?(?:(?:{'|'.join(sorted(SIDE_NAMES))})[-_0-9]*|(?:{SIDE_PREFIXES})[-_].*)")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
 
 #: Labelled blocks, made up after common page layouts. Columns: words, share of linked words, the
@@ -54,6 +61,7 @@ LABELLED = np.array([
     (9, 0.0, 1, 1.0, 8, 0.0, 0, 1, 0), (14, 0.0, 60, 0.0, 0, 0.0, 0, 1, 0), (45, 0.0, 30, 0.0, 25, 0.0, 0, 1, 0),
     (80, 0.1, 4, 0.0, 60, 0.0, 1, 1, 0), (5, 0.0, 40, 0.0, 3, 0.5, 1, 1, 0), (25, 0.3, 90, 0.0, 2, 1.0, 0, 1, 0),
     (60, 0.0, 2, 0.0, 40, 0.0, 1, 1, 0), (3, 0.0, 3, 0.0, 5, 1.0, 0, 1, 0), (12, 0.0, 2, 0.0, 2, 0.0, 1, 1, 0),
+    (150, 0.0, 120, 0.0, 140, 0.0, 0, 1, 1), (220, 0.05, 3, 0.0, 160, 0.0, 0, 1, 1), (130, 0.0, 180, 0.0, 2, 1.0, 1, 1, 1),
     (8, 0.0, 9, 0.0, 30, 0.0, 1, 0, 1), (1, 0.0, 0, 0.0, 70, 0.0, 1, 0, 1), (30, 0.0, 8, 0.0, 50, 0.0, 1, 0, 1),
     (120, 0.05, 30, 0.0, 2, 0.0, 1, 0, 1), (2, 0.0, 90, 0.0, 90, 0.0, 1, 0, 1), (55, 0.0, 2, 0.0, 14, 0.0, 1, 0, 1),
     (3, 0.0, 3, 0.0, 3, 0.0, 1, 0, 1), (1, 0.0, 2, 0.0, 1, 0.0, 1, 0, 1), (40, 0.25, 60, 0.0, 20, 0.0, 1, 0, 1),
@@ -141,8 +149,10 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             if name == "hr":
                 continue
             _, article, side = holders[-1] if holders else ("", False, False)
-            names = re.split(r"[^a-z]+", " ".join("".join(x) for x in NAMES.findall(attributes)).lower()) if attributes else ()
-            side |= name in SIDE_ELEMENTS or name == "header" and not article or not SIDE_NAMES.isdisjoint(names)
+            names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split() if attributes else ()
+            if name == "article" and not article and not any(holder[0] in SIDE_ELEMENTS - {"form"} for holder in holders):
+                side = False
+            side |= name in SIDE_ELEMENTS or name == "header" and not article or any(map(SIDE_NAME.fullmatch, names))
             side &= name not in ("html", "body", "main")
             holders.append((name, article or name in ("article", "main"), side))
     add(html[at:])

@@ -47,3 +47,19 @@ def test_rows_and_columns_stay(spark):
     assert got.columns == ["page_id", "url", "text"]
     assert sorted(map(tuple, got.collect()), key=str) == [(1, "u", TEXT), (1, None, "")]
     assert extract_text(rows.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><article><p>{}</p></article></div>', '<article class="post no-comments"><p>{}</p></article>',
+    '<div class="sidebar-left"><article><p>{}</p></article></div>', '<form id="search"><article><p>{}</p></article></form>',
+])
+def test_names_around_an_article_do_not_hide_it(page):
+    assert main_text(page.format("A short story.")) == "A short story."
+
+
+def test_long_text_stays_in_marked_elements():
+    story = " ".join(["word"] * 150)
+    assert main_text(f'<div class="widget"><p>{story}</p><p>{story}</p></div>') == f"{story}\n\n{story}"
+    for name in ("cookie-notice", "site-footer", "comments", "ad"):
+        assert main_text(f'<article><p>Text.</p><div class="{name}"><p>{story[:99]}</p></div></article>') == "Text."
+    assert main_text(f"<article><p>Text.</p></article><aside><article><p>{story[:99]}</p></article></aside>") == "Text."
