@@ -24,7 +24,8 @@ from ledgerflow.llm.words import slices
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|title|template|noscript|textarea|select|button|iframe|object|svg|math|canvas|audio|video"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[/!?a-z][^>]*(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )

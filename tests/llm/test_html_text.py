@@ -63,3 +63,10 @@ def test_long_text_stays_in_marked_elements():
     for name in ("cookie-notice", "site-footer", "comments", "ad"):
         assert main_text(f'<article><p>Text.</p><div class="{name}"><p>{story[:99]}</p></div></article>') == "Text."
     assert main_text(f"<article><p>Text.</p></article><aside><article><p>{story[:99]}</p></article></aside>") == "Text."
+
+
+@pytest.mark.parametrize("element", [
+    '<svg class="a>b" />', "<math/>", "<video-player></video-player>", "<button-group>", "<svg><path/></svg>", "<svg\n><text>hidden</text></svg>",
+])
+def test_only_hidden_elements_hide_text(element):
+    assert main_text(f"<article><p>Before.</p>{element}<p>After.</p></article>") == "Before.\n\nAfter."
