@@ -9,7 +9,7 @@ of labelled blocks in this module.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -34,6 +34,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Words from which on a block before or after links of an article shows that they belong to its text.
+TEXT_WORDS = 20
 #: Elements that end where the next one of their group begins.
 CLOSED_BY_NEXT = {"p": "p", "li": "li", "td": "cell", "th": "cell", "tr": "tr", "dt": "dd", "dd": "dd"}
 #: Elements around the main text, and words in class, id and role that mark them.
@@ -108,8 +111,8 @@ def default_tree() -> Node:
     return grow(LABELLED)
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
-    """The blocks of a page: text, words, share of linked words, in an article, in a side element."""
+def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
+    """The blocks of a page: text, words, share of linked words, in an article, in a side element, in a heading."""
     blocks, parts, linked = [], [], []
     holders: list[tuple[str, bool, bool]] = []
     in_link, at = False, 0
@@ -120,7 +123,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
             n = text.count(" ") + 1
             links = len(unescape(" ".join(linked)).split())
             _, article, side = holders[-1] if holders else ("", False, False)
-            blocks.append((text, n, min(1.0, links / n), article, side))
+            heading = any(holder[0] in HEADINGS for holder in holders)
+            blocks.append((text, n, min(1.0, links / n), article, side, heading))
         parts.clear()
         linked.clear()
 
@@ -161,13 +165,29 @@ def text_blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
     return blocks
 
 
+def last_texts(blocks: Iterable[tuple]) -> list[int]:
+    """For each block the words of the last one before it that is an article's text and no links; 0 if none is."""
+    found, last = [], 0
+    for _, words, links, article, side, heading in blocks:
+        found.append(last)
+        if article and not side and not heading and links <= 0.5:
+            last = words
+    return found
+
+
+def outward_links(blocks: list[tuple]) -> list[float]:
+    """The share of linked words of each block, or 0 for headings and for links between text blocks of an article."""
+    around = map(min, last_texts(blocks), reversed(last_texts(reversed(blocks))))
+    return [0.0 if heading or article and near >= TEXT_WORDS else links for (_, _, links, article, _, heading), near in zip(blocks, around, strict=True)]
+
+
 def main_text(html: str | None, tree: Node | None = None) -> str:
     """The blocks that the tree takes for main text, joined by an empty line; empty if there are none."""
     blocks = text_blocks(html or "")
-    sizes = [(0, 0.0), *(block[1:3] for block in blocks), (0, 0.0)]
+    sizes = [(0, 0.0), *((block[1], links) for block, links in zip(blocks, outward_links(blocks), strict=True)), (0, 0.0)]
     kept = []
-    for i, (text, words, links, article, side) in enumerate(blocks):
-        node, features = tree or default_tree(), (words, links, *sizes[i], *sizes[i + 2], article, side)
+    for i, (text, _, _, article, side, _) in enumerate(blocks):
+        node, features = tree or default_tree(), (*sizes[i + 1], *sizes[i], *sizes[i + 2], article, side)
         while node.feature >= 0:
             node = node.low if features[node.feature] <= node.limit else node.high
         if node.answer:

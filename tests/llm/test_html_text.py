@@ -70,3 +70,12 @@ def test_long_text_stays_in_marked_elements():
 ])
 def test_only_hidden_elements_hide_text(element):
     assert main_text(f"<article><p>Before.</p>{element}<p>After.</p></article>") == "Before.\n\nAfter."
+
+
+def test_linked_headings_and_references_stay():
+    story = " ".join(["word"] * 60)
+    references = "<ul><li><a href=1>First book</a></li><li><a href=2>Second book</a></li><li><a href=3>Third book</a></li></ul>"
+    page = f"<nav><a href=0>Home</a></nav><article><h2><a href=4>Title</a></h2><p>{story}</p>{references}<p>{story}</p></article>"
+    assert main_text(page) == "\n\n".join(["Title", story, "First book", "Second book", "Third book", story])
+    menu = "<ul><li><a href=1>More news</a></li><li><a href=2>Other pages</a></li></ul>"
+    assert main_text(f"<article><p>{story}</p>{menu}</article>") == story
