@@ -35,9 +35,13 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-@F.arrow_udf("long")
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    return checksums(ids)
+def ids_crc32(column: str) -> Column:
+    """Checksum of the token ids in a column."""
+
+    def crc32(ids: pa.Array) -> pa.Array:
+        return checksums(ids)
+
+    return F.arrow_udf(crc32, "long")(column)
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
