@@ -21,6 +21,7 @@ from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.near_vectors import near_vectors
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality import resample
+from ledgerflow.llm.quality_rules import apply_rules
 from ledgerflow.llm.storage import new_path
 from ledgerflow.llm.token_files import read_token_files, write_token_files
 from ledgerflow.llm.tokens import checksums, tokenizer_file
@@ -110,3 +111,8 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = table(spark, folder, "documents").select("doc_id", in_fold(7, 2).alias("held_out"), "text")
     model, counts = train_classes(documents.where("NOT held_out"))
     return score_texts(documents, model, counts).withColumn("train_tokens", F.lit(model.total).cast("long"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repetitions of each document, and whether it keeps all quality rules."""
+    return apply_rules(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
