@@ -15,7 +15,7 @@ as one batch. Runs may repeat or stop at any point:
 :class:`OrderLinesTable` is the canonical order-lines table with its quarantine
 (rejected rows carry a ``reason``); :class:`DailyTotalsTable` keeps per-day
 totals current by merging each batch's contribution into the previous version.
-A run finds the new files from the file names alone, so a run without any reads
+A run finds the new files from their channels and names alone, so a run without any reads
 no other column. Both tables need a file system with an atomic folder rename,
 such as HDFS; plain object stores don't have one.
 """
@@ -79,11 +79,21 @@ class _Fs:
         self.fs.delete(self.child(staging), True)
 
 
+# Channels may use the same file names, so a file is known by both.
+FILE = ["source", "file_name"]
+FILE_SCHEMA = "source string, file_name string"
+
+
 def write_new_files(feeds: Sequence[tuple[Feed, DataFrame]], applied: DataFrame, path: str) -> DataFrame:
-    """Write and return the names of the feeds' files that aren't applied yet."""
-    seen = reduce(DataFrame.union, [raw.select("file_name") for _, raw in feeds]).distinct()
-    seen.join(applied, "file_name", "left_anti").write.parquet(path)
-    return applied.sparkSession.read.schema("file_name string").parquet(path)
+    """Write and return the channels and names of the files that aren't applied yet."""
+    seen = reduce(DataFrame.union, [raw.select(F.lit(feed.source).alias("source"), "file_name") for feed, raw in feeds]).distinct()
+    seen.join(applied, FILE, "left_anti").write.parquet(path)
+    return applied.sparkSession.read.schema(FILE_SCHEMA).parquet(path)
+
+
+def new_rows(feed: Feed, raw: DataFrame, new_files: DataFrame) -> DataFrame:
+    """The rows of a feed's new files."""
+    return raw.join(new_files.where(F.col("source") == feed.source).select("file_name"), "file_name", "left_semi")
 
 
 # --------------------------------------------------------------------------- canonical lines
@@ -113,7 +123,7 @@ class OrderLinesTable:
         return self.spark.read.parquet(self.root)
 
     def applied_files(self) -> DataFrame:
-        """File names of the committed batches, from each batch's small manifest.
+        """Channels and file names of the committed batches, from each batch's small manifest.
 
         The manifest sits in a ``_files`` folder inside the batch folder, so it is
         committed by the same rename and skipped by readers of the lines; reading
@@ -121,7 +131,7 @@ class OrderLinesTable:
         """
         batches = self._fs.numbered(self.PREFIX)
         if not batches:
-            return self.spark.createDataFrame([], "file_name string")
+            return self.spark.createDataFrame([], FILE_SCHEMA)
         return self.spark.read.parquet(*[f"{self.root}/{self.PREFIX}{b}/_files" for b in batches])
 
     def lines(self) -> DataFrame:
@@ -146,7 +156,7 @@ class OrderLinesTable:
         if files == 0:
             self._fs.discard(staging)
             return None
-        parts = [IG.ledger_rows(IG.feed_rows_from(raw.join(new_files, "file_name", "left_semi"), feed, aliases,
+        parts = [IG.ledger_rows(IG.feed_rows_from(new_rows(feed, raw, new_files), feed, aliases,
                                                   _headers(feed, raw)).rows) for feed, raw in feeds]
         reduce(DataFrame.unionByName, parts).write.mode("append").parquet(f"{self.root}/{staging}")
         done = self._fs.numbered(self.PREFIX)
@@ -202,7 +212,7 @@ class DailyTotalsTable:
     def applied_files(self) -> DataFrame:
         latest = self._latest()
         if latest is None:
-            return self.spark.createDataFrame([], "file_name string")
+            return self.spark.createDataFrame([], FILE_SCHEMA)
         return self.spark.read.parquet(f"{latest}/files")
 
     def merge(self, feeds: Sequence[tuple[Feed, DataFrame]], aliases: Mapping[str, str]) -> int:
@@ -214,7 +224,7 @@ class DailyTotalsTable:
         if n == 0:
             self._fs.discard(staging)
             return 0
-        lines = [IG.canonical_lines(IG.feed_rows_from(raw.join(new_files, "file_name", "left_semi"), feed, aliases,
+        lines = [IG.canonical_lines(IG.feed_rows_from(new_rows(feed, raw, new_files), feed, aliases,
                                                       _headers(feed, raw)).rows) for feed, raw in feeds]
         both = self.totals().unionByName(SR.daily_totals(reduce(DataFrame.unionByName, lines)))
         merged = both.groupBy("date").agg(*[F.sum(m).alias(m) for m in SR.MEASURES])

@@ -63,6 +63,7 @@ def start_order_ingest(streams: Sequence[DataFrame], lines_dir: str, quarantine_
 
     Each batch is parsed once and written to a folder of its own in both tables. A batch
     that is repeated after a failure replaces its folders, so one checkpoint covers both.
+    :func:`read_ingested` reads the tables while the stream runs.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.DISK_ONLY)
@@ -116,12 +117,21 @@ def start_weekly_summary(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     return _start_snapshots(weekly, out_dir, checkpoint_dir, available_now)
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The most recent complete result written by a snapshot query."""
+def _whole_batches(spark: SparkSession, out_dir: str) -> list[int]:
+    """Numbers of the batches under ``out_dir`` that are completely written."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(st.getPath().getName()[len(SNAPSHOT_PREFIX):]) for st in fs.listStatus(root)
-           if st.getPath().getName().startswith(SNAPSHOT_PREFIX)
-           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return spark.read.parquet(f"{out_dir}/{SNAPSHOT_PREFIX}{max(ids)}")
+    return sorted(int(st.getPath().getName()[len(SNAPSHOT_PREFIX):]) for st in fs.listStatus(root)
+                  if st.getPath().getName().startswith(SNAPSHOT_PREFIX)
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+
+def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of a table that :func:`start_order_ingest` writes, without a batch that is being written."""
+    return spark.read.parquet(*[f"{table_dir}/{SNAPSHOT_PREFIX}{i}" for i in _whole_batches(spark, table_dir)])
+
+
+def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The most recent complete result written by a snapshot query."""
+    return spark.read.parquet(f"{out_dir}/{SNAPSHOT_PREFIX}{_whole_batches(spark, out_dir)[-1]}")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -36,6 +37,17 @@ def test_order_lines_table_applies_each_file_once(spark):
     assert sorted(rows(table.quarantine(), "source", "reason")) == [("manual", "bad_price"), ("market", "bad_date")]
 
 
+def test_channels_may_use_the_same_file_names(spark):
+    store, market = ((feed, df.withColumn("file_name", F.lit("export.csv"))) for feed, df in feeds(spark)[:2])
+    table = OrderLinesTable(spark, os.path.join(tempfile.mkdtemp(), "lines"))
+    totals = DailyTotalsTable(spark, os.path.join(tempfile.mkdtemp(), "totals"))
+    for current in ([store], [store, market], [store, market]):
+        table.ingest(current, ALIASES)
+        totals.merge(current, ALIASES)
+    assert sorted(rows(table.lines().drop("file_name"))) == [r for r in EXPECTED_LINES if r[3] != "manual"]
+    assert totals.totals().agg(F.sum("daily_revenue")).first()[0] == sum(r[6] for r in EXPECTED_LINES if r[3] != "manual")
+
+
 def test_daily_totals_merge_equals_batch_totals(spark):
     first, second = _second_file(spark)
     table = DailyTotalsTable(spark, os.path.join(tempfile.mkdtemp(), "totals"))
@@ -67,7 +79,8 @@ def test_streams_restart_without_loss_or_repeats(spark):
         ST.start_order_ingest(streams(), f"{root}/lines", f"{root}/quarantine", f"{root}/ckpt").awaitTermination()
         ST.start_weekly_summary(ST.canonical_stream(streams()), f"{root}/weekly", f"{root}/ckpt_w") \
             .awaitTermination()
-    lines = spark.read.parquet(f"{root}/lines")
+    shutil.copytree(f"{root}/lines/batch_id=0", f"{root}/lines/batch_id=99", ignore=lambda *_: ["_SUCCESS"])  # half-written
+    lines = ST.read_ingested(spark, f"{root}/lines")
     assert sorted(rows(lines.select(*IG.CANONICAL_COLUMNS))) == EXPECTED_LINES
     assert sorted(rows(spark.read.parquet(f"{root}/quarantine"), "reason", "line"), key=str)[0][1].startswith("M4,")
     weekly = ST.latest_snapshot(spark, f"{root}/weekly").orderBy("week_start")
