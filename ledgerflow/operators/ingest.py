@@ -70,8 +70,9 @@ def _pick(mapping: Mapping[str, str | None], field: str, getter) -> Column:
     return getter(header) if header is not None else F.lit(None).cast("string")
 
 
-def columnar_rows(df: DataFrame, feed: Feed, mapping: Mapping[str, str | None]) -> DataFrame:
-    """Raw texts of a column-per-field export, with delivery columns."""
+def columnar_rows(df: DataFrame, feed: Feed, mapping: Mapping[str, str | None],
+                  extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Raw texts of a column-per-field export, with delivery columns and ``extra`` ones (new name: header)."""
     def get(h: str) -> Column:
         return F.col(f"`{h}`")
 
@@ -85,11 +86,12 @@ def columnar_rows(df: DataFrame, feed: Feed, mapping: Mapping[str, str | None])
         F.lit(False).alias("too_many_fields"),
         *[_pick(mapping, f, get).alias(r) for f, r in
           zip(("order_id", "product", "price", "quantity", "event_time"), _RAW)],
+        *[get(header).alias(name) for name, header in (extra or {}).items()],
     )
 
 
-def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
-              mapping: Mapping[str, str | None]) -> DataFrame:
+def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str], mapping: Mapping[str, str | None],
+              extra: Mapping[str, str] | None = None) -> DataFrame:
     """Raw texts of a raw-CSV-line export: header lines skipped, fields split and repaired.
 
     Every file's line 1 must carry the same header fields: a file with another
@@ -117,15 +119,16 @@ def line_rows(lines: DataFrame, feed: Feed, headers: Sequence[str],
         (~F.col("blank") & F.col("too_many_fields")).alias("too_many_fields"),
         *[_pick(mapping, f, get).alias(r) for f, r in
           zip(("order_id", "product", "price", "quantity", "event_time"), _RAW)],
+        *[get(header).alias(name) for name, header in (extra or {}).items()],
     )
 
 
-def _no_rows(lines: DataFrame, feed: Feed) -> DataFrame:
+def _no_rows(lines: DataFrame, feed: Feed, extra: Mapping[str, str] | None = None) -> DataFrame:
     """An empty frame of raw texts for a raw-line feed without any file."""
     return lines.where(F.lit(False)).select(
         F.lit(feed.source).alias("source"), F.col("file_name"), F.col("line_no").cast("bigint").alias("line_no"),
         F.col("received_at"), F.col("line"), F.lit(False).alias("blank"), F.lit(False).alias("too_many_fields"),
-        *[F.lit(None).cast("string").alias(r) for r in _RAW])
+        *[F.lit(None).cast("string").alias(r) for r in (*_RAW, *(extra or ()))])
 
 
 def annotate(raw: DataFrame, day_first: bool = False) -> DataFrame:
@@ -165,11 +168,12 @@ def feed_rows(spark: SparkSession, tables_dir: str, feed: Feed,
 
 
 def feed_rows_from(df: DataFrame, feed: Feed, aliases: Mapping[str, str],
-                   headers: Sequence[str] | None = None) -> FeedRows:
+                   headers: Sequence[str] | None = None, extra: Mapping[str, str] | None = None) -> FeedRows:
     """Annotate an export already loaded as a DataFrame (batch or streaming).
 
     ``headers`` gives a raw-line feed's header fields when they cannot be read
     from the data (a stream); by default they come from line 1 of its files.
+    ``extra`` names further columns to keep as text, with the header of each.
     """
     if feed.raw_text:
         hdrs = list(headers) if headers is not None else text_headers(df)
@@ -177,14 +181,14 @@ def feed_rows_from(df: DataFrame, feed: Feed, aliases: Mapping[str, str],
             if headers is None and not df.isEmpty():
                 raise MissingHeaderError(f"feed '{feed.source}' has lines but no header line")
             # No file has arrived yet, so there is no header to map: no rows.
-            raw = _no_rows(df, feed)
+            raw = _no_rows(df, feed, extra)
             return FeedRows(feed, [], {c: None for c in CANONICAL_FIELDS}, annotate(raw), raw)
         mapping = resolve_headers(hdrs, aliases, feed.source)
-        raw = line_rows(df, feed, hdrs, mapping)
+        raw = line_rows(df, feed, hdrs, mapping, extra)
     else:
         hdrs = column_headers(df)
         mapping = resolve_headers(hdrs, aliases, feed.source)
-        raw = columnar_rows(df, feed, mapping)
+        raw = columnar_rows(df, feed, mapping, extra)
     return FeedRows(feed, hdrs, mapping, annotate(raw, feed.day_first), raw)
 
 

@@ -24,15 +24,19 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import with_sale_date
 from ledgerflow.functions.text import normalize_product as normalize_product_text
 from ledgerflow.functions.text import repair_thousands as repair_thousands_text
+from ledgerflow.operators import assortment as AS
 from ledgerflow.operators import features as FT
 from ledgerflow.operators import forecast as FC
 from ledgerflow.operators import ingest as IG
+from ledgerflow.operators import reconcile as RC
 from ledgerflow.operators import reports as RP
 from ledgerflow.operators import series as SR
+from ledgerflow.operators.customers import customer_retention as retention_of_lines
 from ledgerflow.operators.harmonize import header_report
+from ledgerflow.operators.recovery import recovered_lines
 from ledgerflow.plans.forecasting import Forecast, backtest, deliver, run_forecast, write_table
 from ledgerflow.session import run_dir
-from ledgerflow.sources.tables import Feed, load_aliases, read_table
+from ledgerflow.sources.tables import Feed, load_aliases, read_feed, read_table
 
 # The four channels with their default export tables.
 STORE = Feed("store", "store_orders")
@@ -145,6 +149,15 @@ def deduplicated_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(lines, os.path.join(run_dir(spark, "deduplicated_order_lines"), "order_lines"))
 
 
+def recovered_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that ingestion drops for want of a valid price, at the last price of their product."""
+    rows = reduce(DataFrame.unionByName, [f.rows for f in IG.all_feed_rows(spark, tables_dir)])
+    needed = F.col("reason").isNull() | (F.col("reason") == IG.REJECT_BAD_PRICE)
+    ledger = IG.ledger_rows(rows).where(needed & F.col("event_time").isNotNull() & (F.col("product") != AS.UNNAMED))
+    ledger = write_table(ledger.select(*IG.CANONICAL_COLUMNS, "file_name", "reason"), os.path.join(run_dir(spark, "recovered_order_lines"), "ledger"))
+    return recovered_lines(ledger.where("reason IS NULL"), ledger.where("reason IS NOT NULL"))
+
+
 # --------------------------------------------------------------------------- reports
 
 def orders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,6 +221,26 @@ def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.late_order_lines(order_lines_with_delivery(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of the web store and the marketplace by first month, and how many buy in each later month."""
+    aliases = load_aliases(spark, tables_dir)
+    lines = [IG.canonical_lines(IG.feed_rows_from(read_feed(spark, tables_dir, feed), feed, aliases, extra={"customer": header}).rows, ("customer",))
+             for feed, header in ((STORE, "customer_id"), (MARKET, "user"))]
+    return retention_of_lines(IG.union_lines(lines))
+
+
+def merged_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product names with the better-selling name that each one misspells."""
+    out = run_dir(spark, "merged_product_names")
+    return AS.merged_product_names(order_lines(spark, tables_dir), lambda table, name: write_table(table, os.path.join(out, name)))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of products that are often in one order, with their lift."""
+    out = os.path.join(run_dir(spark, "products_bought_together"), "baskets")
+    return AS.products_bought_together(write_table(AS.baskets(order_lines(spark, tables_dir)), out))
+
+
 # --------------------------------------------------------------------------- daily series
 
 def _totals(spark: SparkSession, tables_dir: str, keys=()) -> DataFrame:
@@ -441,6 +474,23 @@ def product_next_day_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     return FC.next_day_forecast(series, features, PRODUCT)
 
 
+def coherent_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next day's revenue of all sales and of each product, as forecasts that add up."""
+    out, keys = run_dir(spark, "coherent_revenue_forecast"), ["whole", *PRODUCT]
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, os.path.join(out, name))
+
+    series = saved(RC.series_with_total(saved(_totals(spark, tables_dir, PRODUCT), "totals"), "product"), "series")
+    features = saved(FT.time_series_features(FC.with_next_day(series, keys), keys), "features")
+    spread = F.var_pop(FC.TARGET)
+    weights = series.groupBy(*keys).agg(F.when(spread > 0, spread).otherwise(1.0).alias("weight"))
+    base = F.coalesce("predicted_revenue", "ma_forecast").alias("base")
+    forecasts = saved(FC.next_day_forecast(series, features, keys).join(weights, keys).select(*keys, "date", base, "weight"), "base_forecasts")
+    return RC.coherent_forecasts(forecasts).select(
+        F.when(~F.col("whole"), F.col("product")).alias("product"), "date", F.col("base").alias("base_forecast"), "forecast")
+
+
 # --------------------------------------------------------------------------- end to end
 
 def end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
