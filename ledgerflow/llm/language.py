@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.lookup import Lookup, sums
+from ledgerflow.llm.storage import written
 from ledgerflow.llm.words import slices
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -33,26 +34,28 @@ def grams(word: str, size: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequency by language of words (size 0) and n-grams (by size), as rows of ``scores``."""
+    """Log frequency by language of words (size 0) and n-grams, as rows of ``scores``; ``rows`` finds them by size and text."""
 
     languages: list[str]
-    rows: dict[tuple[int, str], int]
+    rows: list[dict[str, int]]
     scores: np.ndarray
 
 
 def train_languages(labelled: DataFrame, texts_per_language: int = 2000, features: int = 20_000) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; those where one is null are left out.
 
-    At most about ``texts_per_language`` texts of each language are read, chosen by a hash over
-    all of them. Of each language the ``features`` most frequent words and n-grams of each size
-    are kept, so the model's size doesn't depend on the corpus. Without rows it knows no language.
+    At most about ``texts_per_language`` texts of each language are read, chosen by a hash of the
+    text, so that the order and the partitions of the rows don't matter; equal ones count once. The
+    ``features`` most frequent words and n-grams of each size and language are kept, with their
+    frequency in all languages, so the model's size doesn't depend on the corpus. Without rows it
+    knows no language.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", F.col("lang").cast("string").alias("lang"))
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        return LanguageModel([], {}, np.zeros((1, 0)))
+        return LanguageModel([], [{}] * (LONGEST + 1), np.zeros((1, 0)))
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts_per_language / n))))
-    draw = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1_000_000)) / 1_000_000
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -70,18 +73,26 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 2000, feature
             columns = [pa.array(lang, pa.string()), pa.array(size, pa.int32()), pa.array(gram, pa.string()), pa.array(rows.values(), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "size", "gram", "n"])
 
-    totals = (
-        labelled.where(draw < shares[F.col("lang")]).mapInArrow(count, "lang string, size int, gram string, n long")
-        .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
-    )
-    ranked = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram"))
-    table = totals.withColumn("rank", ranked).where(F.col("rank") <= features).drop("rank").toPandas()
-    languages = sorted(counts)
-    keys = list(zip(table["size"], table["gram"], strict=True))
-    rows = {key: i for i, key in enumerate(dict.fromkeys(keys))}
-    seen = np.zeros((len(rows), len(languages)))
-    seen[[rows[key] for key in keys], table["lang"].map(languages.index)] = table["n"]
-    sizes = np.array([size for size, _ in rows], np.int64)
+    chosen = labelled.where(draw < shares[F.col("lang")]).dropDuplicates(["text", "lang"])
+    totals = written(chosen.mapInArrow(count, "lang string, size int, gram string, n long").groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")), "grams")
+    place = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram"))
+    frequent = totals.withColumn("place", place).where(F.col("place") <= features).select("size", "gram").distinct()
+    table = totals.join(frequent, ["size", "gram"]).orderBy("size", "gram", "lang").toArrow()
+    return _model(sorted(counts), table)
+
+
+def _model(languages: list[str], table: pa.Table) -> LanguageModel:
+    """The model of counts ``n`` by ``size``, ``gram`` and ``lang``, sorted by these."""
+    size, lang, n = (table.column(name).to_numpy() for name in ("size", "lang", "n"))
+    grams = table.column("gram").to_pylist()
+    new = [i == 0 or grams[i] != grams[i - 1] or size[i] != size[i - 1] for i in range(len(grams))]
+    row = np.cumsum(new) - 1
+    seen = np.zeros((sum(new), len(languages)))
+    seen[row, np.searchsorted(languages, lang.astype(str))] = n
+    sizes = size[new].astype(np.int64)
+    rows: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    for i in np.flatnonzero(new):
+        rows[size[i]][grams[i]] = int(row[i])
     sums_by_size = np.zeros((LONGEST + 1, len(languages)))
     np.add.at(sums_by_size, sizes, seen)
     scores = np.log((seen + 0.5) / (sums_by_size[sizes] + 0.5 * np.bincount(sizes, minlength=1)[sizes][:, None]))
@@ -111,14 +122,14 @@ class Identifier:
     def _rows(self, word: str) -> list[int]:
         """The model's rows that count for a word; none if it has no letter."""
         known = self.model.rows
-        if (row := known.get((0, word))) is not None:
-            return [row]
         if not any(map(str.isalpha, word)):
             return []
+        if (row := known[0].get(word)) is not None:
+            return [row]
         for size in range(LONGEST, 0, -1):
-            if found := [known[size, gram] for gram in grams(word, size) if (size, gram) in known]:
+            if found := [known[size][gram] for gram in grams(word, size) if gram in known[size]]:
                 return found
-        return [len(known)]
+        return [len(self.model.scores) - 1]
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its probability."""

@@ -7,8 +7,9 @@ sets of shingles.
 
 Only links that can join components matter, so not all pairs of a group are compared. Documents
 with equal sets are represented by one of them. Each other document is first compared with the
-best hub of its bands, which joins most of a group. Then the documents outside a group's largest
-component are compared with all others of the group, in blocks of a fixed size.
+best hub of its bands, which joins most of a group. Where documents that share a band are still
+apart, only those are compared that also have one of their rarest signature values in common, as
+similar ones must. Pages of one template agree in frequent values alone, so they are left out.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
@@ -53,6 +54,14 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield mixed(mixed(words.hashes[start:end] + parts[: end - start]).sum(keepdims=True, dtype=np.uint64))[: end - start]
 
 
+def least_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The least value of a set under each hash function, mixed."""
+    least = np.full(len(FACTORS), 2**64 - 1, np.uint64)
+    for i in range(0, len(shingles), 4096):
+        np.minimum(least, ((shingles[i : i + 4096] ^ MASKS[:, None]) * FACTORS[:, None]).min(axis=1), out=least)
+    return mixed(least)
+
+
 def signatures(documents: DataFrame, shingle: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, a 128-bit key of the set (``key``, ``key2``) and its ``signature`` (16 bits a value)."""
 
@@ -62,10 +71,7 @@ def signatures(documents: DataFrame, shingle: int) -> DataFrame:
             for found in shingle_sets(batch.column("text"), shingle):
                 sizes.append(len(found))
                 keys.append((found.sum(dtype=np.uint64), mixed(found).sum(dtype=np.uint64)))
-                least = np.full(len(FACTORS), 2**64 - 1, np.uint64)
-                for i in range(0, len(found), 4096):
-                    np.minimum(least, ((found[i : i + 4096] ^ MASKS[:, None]) * FACTORS[:, None]).min(axis=1), out=least)
-                signed.append((mixed(least) >> np.uint64(48)).astype("<u2").tobytes())
+                signed.append((least_hashes(found) >> np.uint64(48)).astype("<u2").tobytes())
             keys = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(signed, pa.binary())],
@@ -180,17 +186,41 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, m
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def rare_values(documents: DataFrame, shingle: int, rarest: int) -> DataFrame:
+    """``doc_id``, ``part`` and each ``value`` of the signature that another document has and that is among the ``rarest``.
+
+    If two signatures differ in fewer than ``rarest`` places, they have one of these values in common:
+    both sort all values alike, by how many documents have them.
+    """
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.arange(len(FACTORS), dtype=np.uint64)
+        for batch in slices(batches, "text"):
+            found = np.concatenate([mixed(least_hashes(own) + places) for own in shingle_sets(batch.column("text"), shingle)])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * len(FACTORS), pa.int32()), pa.array(found.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("part"), lists], ["doc_id", "part", "values"])
+
+    single = written(documents.select("doc_id", "part", "text").mapInArrow(values, "doc_id long, part long, values array<long>"), "values")
+    rows = single.select("doc_id", "part", F.explode("values").alias("value"))
+    frequent = rows.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("doc_id")
+    placed = rows.join(frequent, "value").withColumns({"place": F.row_number().over(own.orderBy("n", "value")), "shared": F.count("*").over(own)})
+    return placed.where(F.col("place") + BANDS * ROWS - F.col("shared") <= rarest).select("doc_id", "part", "value")
+
+
 def _links_across(placed: DataFrame, texts: DataFrame, signed: DataFrame, shingle: int, percent: int, miss: float) -> DataFrame:
-    """Links that join documents of one group whose components (``part``) are still apart.
+    """Links that join documents whose components (``part``) are still apart though they share a band.
 
-    A group is what bands with several parts hold together. Its largest part is never compared
-    with itself: blocks of the other documents are paired with all blocks.
+    Groups are what rare values hold together. The largest part of a group is never compared with
+    itself: blocks of the other documents are paired with all blocks.
     """
     apart = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    parts = placed.join(apart.select("band"), "band", "left_semi")
-    group = connected_components(parts.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).toDF("doc_id", "group")
+    parts = written(placed.join(apart.select("band"), "band", "left_semi").select("doc_id", "part").distinct(), "apart")
+    common = rare_values(parts.join(texts, "doc_id"), shingle, BANDS * ROWS - least_matches(BANDS * ROWS, percent / 100, miss) + 1)
+    shared = common.groupBy("value").agg(F.min("doc_id").alias("hub"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    group = connected_components(common.join(shared, "value").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).toDF("doc_id", "group")
     heads = group.select(F.col("group").alias("doc_id"), "group")
-    members = written(parts.select("doc_id", "part").distinct().join(group.union(heads).distinct(), "doc_id"), "groups")
+    members = written(parts.join(group.union(heads).distinct(), "doc_id"), "groups")
     sizes = members.groupBy("group", "part").agg(F.count("*").alias("n"))
     main = sizes.groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("inner"), F.sum("n").alias("all"))
     outer, inner = (F.ceil(n / BLOCK).cast("int") for n in (F.col("all") - F.col("inner"), F.col("inner")))

@@ -47,3 +47,11 @@ def test_copies_with_blank_lines_leave_nothing(spark, tmp_path):
     text = "the first paragraph of a text\n\nthe second paragraph of it\n\n\tand the last one"
     docs = spark.createDataFrame([(1, text), (2, text), (3, "another text")], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
+def test_documents_without_labels_and_empty_tables_pass(spark, tmp_path):
+    spark.createDataFrame([(1, "a benchmark item of more than ten words that no document holds at all")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Some text.", None), (2, "Another one.", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()} == {1, 2}
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

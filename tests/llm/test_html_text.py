@@ -57,12 +57,43 @@ def test_names_around_an_article_do_not_hide_it(page):
     assert main_text(page.format("A short story.")) == "A short story."
 
 
-def test_long_text_stays_in_marked_elements():
+def test_side_matter_goes_whatever_its_length():
     story = " ".join(["word"] * 150)
     assert main_text(f'<div class="widget"><p>{story}</p><p>{story}</p></div>') == f"{story}\n\n{story}"
-    for name in ("cookie-notice", "site-footer", "comments", "ad"):
-        assert main_text(f'<article><p>Text.</p><div class="{name}"><p>{story[:99]}</p></div></article>') == "Text."
-    assert main_text(f"<article><p>Text.</p></article><aside><article><p>{story[:99]}</p></article></aside>") == "Text."
+    for words in (story[:99], story, f"{story} {story}"):
+        for name in ("cookie-notice", "site-footer", "comments", "ad", "sidebar", "related-posts", "comment-list-2"):
+            for attribute in ("class", "id"):
+                marked = f'<div {attribute}="{name}"><p>{words}</p><p>{words}</p></div>'
+                assert main_text(f"<article><p>Text.</p>{marked}</article>") == "Text."
+                assert main_text(f"<article><p>{story}</p></article>{marked}") == story
+        for element in ("aside", "footer", "nav", "form"):
+            assert main_text(f"<article><p>Text.</p></article><{element}><p>{words}</p></{element}>") == "Text."
+        assert main_text(f"<article><p>Text.</p></article><aside><article><p>{words}</p></article></aside>") == "Text."
+        assert main_text(f'<article><p>Text.</p></article><ol id="comments"><li><article class="comment-body"><p>{words}</p></article></ol>') == "Text."
+
+
+@pytest.mark.parametrize("page", [
+    '<article><a name="top"><p>{}</p><p>More.</p></article>', "<article><p><a href=1>A link</p><p>{}</p><p>More.</p></article>",
+    '<article class="share-story"><p>{}</p><p>More.</p></article>', '<article><section class="social-science"><p>{}</p></section><p>More.</p></article>',
+    '<article><section id="menu-del-dia"><p>{}</p></section><p>More.</p></article>',
+])
+def test_broken_links_and_misleading_names_lose_nothing(page):
+    for story in ("A short story.", " ".join(["word"] * 150)):
+        assert main_text(page.format(story)).endswith(f"{story}\n\nMore.")
+
+
+def test_a_form_around_the_page_is_no_side_matter():
+    story = " ".join(["word"] * 60)
+    page = f"<form id=whole><nav><a href=1>Home</a></nav><h1>Title</h1><p>{story}</p><p>{story}</p></form>"
+    assert main_text(page) == f"Title\n\n{story}\n\n{story}"
+
+
+def test_linked_ends_of_an_article_and_short_pages_stay():
+    story = " ".join(["word"] * 60)
+    assert main_text(f"<article><p>{story}</p><h2>References</h2><ul><li><a href=1>One</a></li><li><a href=2>Two</a></li></ul></article>") == f"{story}\n\nReferences\n\nOne\n\nTwo"
+    assert main_text(f"<article><p>{story}</p><ul><li><a href=1>A long name of a cited book</a></li></ul></article>") == f"{story}\n\nA long name of a cited book"
+    assert main_text(f"<article><p>{story}</p><p><a href=1>The source</a></p></article>") == f"{story}\n\nThe source"
+    assert main_text("<nav><a href=1>Home</a></nav><h1>Title</h1><p>Only a few words.</p><footer>Imprint</footer>") == "Title\n\nOnly a few words."
 
 
 @pytest.mark.parametrize("element", [
