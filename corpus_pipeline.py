@@ -21,8 +21,14 @@ from ledgerflow.llm.tokens import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language is less likely than not."""
-    known = identify_languages(docs, train_languages(docs))
+    """Drop documents without letters and those whose language is less likely than not.
+
+    If no document tells its language, none can be learned, and all with letters stay.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = identify_languages(docs, model)
     return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(*_columns(docs))
 
 
