@@ -10,10 +10,11 @@ of all words confirms the occurrence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,6 +132,11 @@ def item_windows(benchmark: DataFrame, size: int) -> DataFrame:
     return benchmark.select("item_id", "text").mapInArrow(windows, f"item_id {kind}, words array<bigint>").distinct()
 
 
+MADE = ["n_words", "hits", "item_ids"]
+SPANS = T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("after", T.LongType())]))
+KEY = ["_key", "_key2"]
+
+
 def mark_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10, table_rows: int = 200_000) -> DataFrame:
     """Find windows of ``size`` consecutive words of ``benchmark`` items in the documents' texts.
 
@@ -140,43 +146,58 @@ def mark_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10, ta
     without nulls), which replace columns of these names. A null text has no words; without
     items nothing is hit.
 
-    ``table_rows`` bounds the windows that tasks hold in memory; a larger benchmark is sought in
-    as many passes as it needs, each after the last one's result is written.
+    ``table_rows`` bounds the windows that tasks hold in memory. A larger benchmark is sought part by
+    part; searches after the first one write only the hits, which join the documents at the end.
     """
-    made = ["n_words", "hits", "item_ids"]
     windows = written(item_windows(benchmark, size), "windows")
+    searches = max(1, -(-windows.count() // table_rows))
+    parts = (windows.where(F.pmod(F.xxhash64("words"), F.lit(searches)) == i).toArrow() for i in range(searches))
     kind = T.ArrayType(windows.schema["item_id"].dataType)
-    spans = T.ArrayType(T.StructType([T.StructField("first", T.LongType()), T.StructField("after", T.LongType())]))
-    marked = documents.select(
-        *[F.col(f"`{c}`") for c in documents.columns if c not in made],
-        F.lit(0).cast("long").alias("n_words"), F.array().cast(spans).alias("hits"), F.array().cast(kind).alias("item_ids"),
-    )
-    passes = max(1, -(-windows.count() // table_rows))
-    for turn in range(passes):
-        part = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == turn).toArrow()
-        marked = _marked(written(marked, "marked") if turn else marked, part)
-    return marked
-
-
-def _marked(documents: DataFrame, windows: pa.Table) -> DataFrame:
+    rows = documents.drop(*MADE)
+    marked = _searched(rows, next(parts), kind)
+    more = [written(_searched(rows.select(*_text_key(), "text"), part, kind).where(F.size("hits") > 0).drop("text").dropDuplicates(KEY), "hits") for part in parts]
+    return _with_more_hits(marked, reduce(DataFrame.union, more)) if more else marked
+
+
+def _text_key() -> list[Column]:
+    return [F.xxhash64("text").alias(KEY[0]), F.xxhash64(F.lit(1), "text").alias(KEY[1])]
+
+
+def _with_more_hits(marked: DataFrame, more: DataFrame) -> DataFrame:
+    """Add the hits of further searches, which have one row for each of their texts."""
+
+    def joined(spans: Column, span: Column) -> Column:
+        last = F.get(spans, F.size(spans) - 1)
+        both = F.struct(last["first"].alias("first"), F.greatest(last["after"], span["after"]).alias("after"))
+        return F.when(last["after"] >= span["first"], F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(both))).otherwise(F.concat(spans, F.array(span)))
+
+    found = more.groupBy(KEY).agg(*(F.flatten(F.collect_list(name)).alias(f"_{name}") for name in MADE[1:]))
+    rows = marked.select(*_text_key(), F.struct("*").alias("_row")).join(found, KEY, "left")
+    hits, items = (F.when(F.col(f"_{name}").isNull(), F.col(f"_row.{name}")).otherwise(F.concat(f"_row.{name}", f"_{name}")) for name in MADE[1:])
+    spans = F.aggregate(F.array_sort(hits), F.array().cast(SPANS), joined)
+    columns = [F.col(f"_row.`{name}`") for name in marked.columns if name not in MADE[1:]]
+    return rows.select(*columns, spans.alias("hits"), F.array_sort(F.array_distinct(items)).alias("item_ids"))
+
+
+def _searched(documents: DataFrame, windows: pa.Table, kind: T.ArrayType) -> DataFrame:
+    """All columns and what a search for these windows gives."""
     table = documents.sparkSession.sparkContext.broadcast(windows)
+    span = pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(table.value)
         for batch in slices(batches, "text"):
             words = split_words(batch.column("text"), NOT_ALPHANUMERIC)
             inside, texts, rows = passages.find(words)
-            hits, items = batch.column("hits").to_pylist(), batch.column("item_ids").to_pylist()
+            hits: list[list] = [[] for _ in range(batch.num_rows)]
+            items: list[list] = [[] for _ in range(batch.num_rows)]
             for text in np.unique(texts):
                 start, end = words.first[text : text + 2]
-                for span in hits[text]:
-                    inside[start + span["first"] : start + span["after"]] = True
                 edges = np.flatnonzero(np.diff(inside[start:end].astype(np.int8), prepend=0, append=0))
                 hits[text] = [{"first": a, "after": b} for a, b in edges.reshape(-1, 2).tolist()]
-                found = passages.ids.take(pa.array(rows[texts == text])).to_pylist()
-                items[text] = sorted({*items[text], *found} - {None})
-            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            columns |= {"n_words": pa.array(np.diff(words.first)), "hits": pa.array(hits, columns["hits"].type), "item_ids": pa.array(items, columns["item_ids"].type)}
-            yield pa.RecordBatch.from_arrays([*columns.values()], [*columns])
+                items[text] = sorted({*passages.ids.take(pa.array(rows[texts == text])).to_pylist()} - {None})
+            columns = [*batch.columns, pa.array(np.diff(words.first)), pa.array(hits, span), pa.array(items, pa.list_(passages.ids.type))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *MADE])
 
-    return documents.mapInArrow(search, documents.schema)
+    made = [T.StructField(name, of) for name, of in zip(MADE, (T.LongType(), SPANS, kind), strict=True)]
+    return documents.mapInArrow(search, T.StructType([*documents.schema, *made]))

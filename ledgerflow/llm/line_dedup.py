@@ -8,6 +8,8 @@ key is rewritten only once per level. All steps are DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,34 +26,55 @@ KEY = ["key", "key2"]
 class LineRuns:
     """Keys of all lines seen so far.
 
-    ``fan_out`` is the number of runs at which a level is merged into the next one.
+    A run is a table of keys in buckets, each one sorted file, so that a batch is merged with it
+    without dealing out or sorting the run again. ``fan_out`` is the number of runs at which a level is
+    merged into the next one.
     """
 
     def __init__(self, spark: SparkSession, fan_out: int = 4):
         self.spark, self.fan_out = spark, fan_out
-        self.levels: list[list[str]] = [[]]
-
-    def add(self, run: str) -> None:
-        """Add a Parquet folder, whose rows that aren't ``known`` are new keys, and merge the levels that are full."""
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[DataFrame]] = [[]]
+
+    def write(self, keys: DataFrame, name: str) -> DataFrame:
+        """A table of rows with distinct keys, as a run; rows that are ``known`` belong to an earlier one."""
+        path = new_path(self.spark, name)
+        table = path.rpartition("/")[2].replace("-", "_")
+        with sorted_buckets(self.spark):
+            rows = keys.repartition(self.buckets, *KEY).sortWithinPartitions(*KEY)
+            rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", path).saveAsTable(table)
+        return self.spark.table(table)
+
+    def add(self, run: DataFrame) -> None:
+        """Add a run of new keys, and merge the levels that are full."""
         self.levels[0].append(run)
         for level in range(len(self.levels)):
             if len(self.levels[level]) >= self.fan_out:
-                merged = new_path(self.spark, f"lines-level{level + 1}")
-                keys = self._read(self.levels[level]).repartition(*KEY).sortWithinPartitions(*KEY)
-                keys.withColumn("known", F.lit(False)).write.partitionBy("known").parquet(merged)
+                keys = reduce(DataFrame.union, [run.where("NOT known").select(*KEY, "known") for run in self.levels[level]])
                 if level + 1 == len(self.levels):
                     self.levels.append([])
-                self.levels[level + 1].append(merged)
+                self.levels[level + 1].append(self.write(keys, f"lines-level{level + 1}"))
                 self.levels[level] = []
 
-    def keys(self) -> DataFrame | None:
-        """All keys, each once; None before the first batch."""
-        runs = [run for level in self.levels for run in level]
-        return self._read(runs) if runs else None
+    def mark(self, keys: DataFrame) -> DataFrame:
+        """The keys with ``known``, whether a run holds them. They are merged with one run after another."""
+        known = F.lit(False)
+        for i, run in enumerate(run for level in self.levels for run in level):
+            keys = keys.join(run.where("NOT known").select(*KEY, F.lit(True).alias(f"_run{i}")), KEY, "left")
+            known |= F.col(f"_run{i}").isNotNull()
+        return keys.select(*KEY, "first", "last", known.alias("known"))
+
 
-    def _read(self, runs: list[str]) -> DataFrame:
-        read = self.spark.read.schema("key long, key2 long, known boolean")
-        return reduce(DataFrame.union, [read.parquet(run).where("NOT known").select(KEY) for run in runs])
+@contextmanager
+def sorted_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let Spark rely on the order of bucket files, which it looks at only with this setting."""
+    setting = "spark.sql.legacy.bucketedTableScan.outputOrdering"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
 def deduplicate_batch(documents: DataFrame, runs: LineRuns, min_chars: int = 10) -> DataFrame:
@@ -64,28 +87,20 @@ def deduplicate_batch(documents: DataFrame, runs: LineRuns, min_chars: int = 10)
     one document; those without one come last. Returns all columns, with the remaining lines as
     ``text``, and ``n_lines`` (before dropping) and ``n_dropped``, which replace columns of these names.
     """
-    spark = documents.sparkSession
     lines = (
         documents.select(_order().alias("_order"), _row().alias("_row"), F.posexplode(_lines()).alias("position", "line"))
         .select("_order", "_row", "position", _line_key(F.col("line")).alias("line"))
         .where(F.length("line") >= min_chars)
         .select("_order", "_row", "position", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"))
     )
-    keys = lines.groupBy(KEY).agg(F.min("_order").alias("first"), F.max("_order").alias("last"))
-    seen = runs.keys()
-    known = F.lit(False) if seen is None else F.col("known").isNotNull()
-    if seen is not None:
-        keys = keys.join(seen.withColumn("known", F.lit(True)), KEY, "left")
-    path = new_path(spark, "lines-level0")
-    keys = keys.select(*KEY, "first", known.alias("known"), (known | (F.col("first") < F.col("last"))).alias("repeated"))
-    keys.sortWithinPartitions("known", "repeated", *KEY).write.partitionBy("known", "repeated").parquet(path)
-    batch = spark.read.schema("key long, key2 long, first long, known boolean, repeated boolean").parquet(path)
-    repeated = batch.where("repeated")
+    keys = runs.mark(lines.groupBy(KEY).agg(F.min("_order").alias("first"), F.max("_order").alias("last")))
+    batch = runs.write(keys, "lines-level0")
+    repeated = batch.where("known OR first < last")
     dropped = (
         lines.join(repeated, KEY).where(F.col("known") | (F.col("_order") > F.col("first")))
         .groupBy("_order", "_row").agg(F.collect_set("position").alias("_dropped"))
     )
-    runs.add(path)
+    runs.add(batch)
     return _without(documents, dropped)
 
 
