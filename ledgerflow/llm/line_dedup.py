@@ -34,23 +34,26 @@ class LineRuns:
     def __init__(self, spark: SparkSession, fan_out: int = 4):
         self.spark, self.fan_out = spark, fan_out
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[DataFrame]] = [[]]
+        self.levels: list[list[str]] = [[]]
 
-    def write(self, keys: DataFrame, name: str) -> DataFrame:
-        """A table of rows with distinct keys, as a run; rows that are ``known`` belong to an earlier one."""
+    def read(self, run: str) -> DataFrame:
+        """The keys that are new in the run at this path."""
+        return self.spark.table(_table(run)).where("NOT known")
+
+    def write(self, keys: DataFrame, name: str) -> str:
+        """Write rows with distinct keys as a run; rows that are ``known`` belong to an earlier one. Returns its path."""
         path = new_path(self.spark, name)
-        table = path.rpartition("/")[2].replace("-", "_")
         with sorted_buckets(self.spark):
             rows = keys.repartition(self.buckets, *KEY).sortWithinPartitions(*KEY)
-            rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", path).saveAsTable(table)
-        return self.spark.table(table)
+            rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", path).saveAsTable(_table(path))
+        return path
 
-    def add(self, run: DataFrame) -> None:
+    def add(self, run: str) -> None:
         """Add a run of new keys, and merge the levels that are full."""
         self.levels[0].append(run)
         for level in range(len(self.levels)):
             if len(self.levels[level]) >= self.fan_out:
-                keys = reduce(DataFrame.union, [run.where("NOT known").select(*KEY, "known") for run in self.levels[level]])
+                keys = reduce(DataFrame.union, [self.read(run).select(*KEY, "known") for run in self.levels[level]])
                 if level + 1 == len(self.levels):
                     self.levels.append([])
                 self.levels[level + 1].append(self.write(keys, f"lines-level{level + 1}"))
@@ -60,11 +63,15 @@ class LineRuns:
         """The keys with ``known``, whether a run holds them. They are merged with one run after another."""
         known = F.lit(False)
         for i, run in enumerate(run for level in self.levels for run in level):
-            keys = keys.join(run.where("NOT known").select(*KEY, F.lit(True).alias(f"_run{i}")), KEY, "left")
+            keys = keys.join(self.read(run).select(*KEY, F.lit(True).alias(f"_run{i}")), KEY, "left")
             known |= F.col(f"_run{i}").isNotNull()
         return keys.select(*KEY, "first", "last", known.alias("known"))
 
 
+def _table(run: str) -> str:
+    return run.rpartition("/")[2].replace("-", "_")
+
+
 @contextmanager
 def sorted_buckets(spark: SparkSession) -> Iterator[None]:
     """Let Spark rely on the order of bucket files, which it looks at only with this setting."""
@@ -94,13 +101,14 @@ def deduplicate_batch(documents: DataFrame, runs: LineRuns, min_chars: int = 10)
         .select("_order", "_row", "position", F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2"))
     )
     keys = runs.mark(lines.groupBy(KEY).agg(F.min("_order").alias("first"), F.max("_order").alias("last")))
-    batch = runs.write(keys, "lines-level0")
-    repeated = batch.where("known OR first < last")
+    run = runs.write(keys, "lines-level0")
+    # Read as plain files here: Spark can split the rows of a very frequent line only if both sides are dealt out.
+    repeated = documents.sparkSession.read.schema(keys.schema).parquet(run).where("known OR first < last")
     dropped = (
         lines.join(repeated, KEY).where(F.col("known") | (F.col("_order") > F.col("first")))
         .groupBy("_order", "_row").agg(F.collect_set("position").alias("_dropped"))
     )
-    runs.add(batch)
+    runs.add(run)
     return _without(documents, dropped)
 
 
