@@ -29,9 +29,9 @@ CAPITALS = np.isin(AS_WRITTEN, [*range(ord("A"), ord("Z") + 1)])
 #: ASCII letters and all bytes of characters beyond ASCII.
 LETTERS = np.array([i >= 128 or chr(i).isalpha() for i in range(256)])
 NOT_LETTERS = ~LETTERS
-#: Plain insults in English, German, French and Spanish.
+#: Plain insults in English, German, French and Spanish, without words that clean texts use as well.
 INSULTS = (
-    "bastard clown disgusting dumb fool idiot imbecile loser moron pathetic scum stupid trash worthless "
+    "bastard dumb fool idiot imbecile loser moron scum stupid "
     "abschaum arschloch dummkopf versager widerlich abruti connard débile minable ordure basura estúpido imbécil inútil"
 ).split()
 
