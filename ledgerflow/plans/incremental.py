@@ -14,7 +14,8 @@ as one batch. Runs may repeat or stop at any point:
 
 :class:`OrderLinesTable` is the canonical order-lines table with its quarantine
 (rejected rows carry a ``reason``); :class:`DailyTotalsTable` keeps per-day
-totals current by merging each batch's contribution into the previous version.
+totals current by merging each batch's contribution into the previous version, and
+:class:`DailySketchesTable` does so with sketches of each product's orders and prices.
 A run finds the new files from their channels and names alone, so a run without any reads
 no other column. Both tables need a file system with an atomic folder rename,
 such as HDFS; plain object stores don't have one.
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import ingest as IG
 from ledgerflow.operators.harmonize import text_headers
 from ledgerflow.operators import series as SR
+from ledgerflow.operators import sketches as SK
 from ledgerflow.sources.tables import Feed
 
 
@@ -181,7 +183,7 @@ def _headers(feed: Feed, raw: DataFrame) -> list[str] | None:
     return text_headers(raw) if feed.raw_text else None
 
 
-# --------------------------------------------------------------------------- daily totals
+# --------------------------------------------------------------------------- daily summaries
 
 class DailyTotalsTable:
     """Per-day totals kept current by merging each batch of new files into the last version.
@@ -189,9 +191,19 @@ class DailyTotalsTable:
     Each version folder holds ``totals`` (one row per day) and ``files`` (every
     file applied so far). A new version sums the previous totals and the batch's own by
     ``date``: days the batch touches grow, new days appear, others stay as they are.
+    A subclass keeps another summary by giving its schema and how it is made and merged.
     """
 
     PREFIX = "version="
+    SCHEMA = "date date, daily_orders bigint, daily_revenue double, daily_quantity double"
+
+    def _summary(self, lines: DataFrame) -> DataFrame:
+        """The summary of a batch's canonical lines."""
+        return SR.daily_totals(lines)
+
+    def _merged(self, summaries: DataFrame) -> DataFrame:
+        """One row per key from the rows of the last version and of a batch."""
+        return summaries.groupBy("date").agg(*[F.sum(m).alias(m) for m in SR.MEASURES])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -205,8 +217,7 @@ class DailyTotalsTable:
     def totals(self) -> DataFrame:
         latest = self._latest()
         if latest is None:
-            return self.spark.createDataFrame(
-                [], "date date, daily_orders bigint, daily_revenue double, daily_quantity double")
+            return self.spark.createDataFrame([], self.SCHEMA)
         return self.spark.read.parquet(f"{latest}/totals")
 
     def applied_files(self) -> DataFrame:
@@ -226,11 +237,26 @@ class DailyTotalsTable:
             return 0
         lines = [IG.canonical_lines(IG.feed_rows_from(new_rows(feed, raw, new_files), feed, aliases,
                                                       _headers(feed, raw)).rows) for feed, raw in feeds]
-        both = self.totals().unionByName(SR.daily_totals(reduce(DataFrame.unionByName, lines)))
-        merged = both.groupBy("date").agg(*[F.sum(m).alias(m) for m in SR.MEASURES])
-        merged.write.parquet(f"{self.root}/{staging}/totals")
+        both = self.totals().unionByName(self._summary(reduce(DataFrame.unionByName, lines)))
+        self._merged(both).write.parquet(f"{self.root}/{staging}/totals")
         applied.unionByName(new_files).write.parquet(f"{self.root}/{staging}/files")
         versions = self._fs.numbered(self.PREFIX)
         if not self._fs.rename(staging, f"{self.PREFIX}{(versions[-1] + 1) if versions else 0}"):
             raise RuntimeError(f"could not commit a new version under {self.root}")
         return n
+
+
+class DailySketchesTable(DailyTotalsTable):
+    """Sketches of orders and prices per product and day, kept current in the same way.
+
+    A file that arrives late changes the days of its sales, and the reports over
+    :meth:`totals` need no order lines, however long the history is.
+    """
+
+    SCHEMA = SK.SKETCH_SCHEMA
+
+    def _summary(self, lines: DataFrame) -> DataFrame:
+        return SK.daily_sketches(lines)
+
+    def _merged(self, summaries: DataFrame) -> DataFrame:
+        return SK.merged_sketches(summaries, "product", "date")

@@ -31,6 +31,7 @@ from ledgerflow.operators import ingest as IG
 from ledgerflow.operators import reconcile as RC
 from ledgerflow.operators import reports as RP
 from ledgerflow.operators import series as SR
+from ledgerflow.operators import sketches as SK
 from ledgerflow.operators.customers import customer_retention as retention_of_lines
 from ledgerflow.operators.harmonize import header_report
 from ledgerflow.operators.recovery import recovered_lines
@@ -191,6 +192,11 @@ def product_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.weekly_summary(order_lines(spark, tables_dir), PRODUCT)
 
 
+def product_weekly_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low, median and high price of each product by week, to see discounts and price rises."""
+    return SK.weekly_price_levels(SK.daily_sketches(order_lines(spark, tables_dir)))
+
+
 def daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SR.daily_totals(order_lines(spark, tables_dir)).orderBy("date")
 
