@@ -16,6 +16,7 @@ narrow projection as batch ingestion makes every row canonical on arrival.
   replayed batch rewrites its own snapshot, so restarts never double count.
   Daily totals leave out lines more than a week late (reported separately);
   the weekly report keeps every line, so late lines update past weeks.
+* :func:`start_sales_once` passes sales on without those that a channel sends again.
 """
 
 from __future__ import annotations
@@ -117,6 +118,29 @@ def start_weekly_summary(lines: DataFrame, out_dir: str, checkpoint_dir: str,
     return _start_snapshots(weekly, out_dir, checkpoint_dir, available_now)
 
 
+def sales_once(lines: DataFrame, remembered: str = "90 days") -> DataFrame:
+    """Canonical lines of a stream without those that repeat an earlier line of the same order.
+
+    Lines are kept in state for the time ``remembered``, counted from when they are read, so files
+    that come late or out of order lose nothing. A repeat after that time may pass again, and so
+    does a line that the channel changed. Lines without an order id all pass and need no state.
+    """
+    with_id = lines.where(F.col("order_id").isNotNull()).select(*IG.CANONICAL_COLUMNS, F.current_timestamp().alias("read_at"))
+    once = with_id.withWatermark("read_at", remembered).dropDuplicatesWithinWatermark(list(IG.CANONICAL_COLUMNS))
+    return once.drop("read_at").unionByName(lines.where(F.col("order_id").isNull()).select(*IG.CANONICAL_COLUMNS))
+
+
+def start_sales_once(lines: DataFrame, out_dir: str, checkpoint_dir: str, remembered: str = "90 days",
+                     available_now: bool = True) -> StreamingQuery:
+    """Append the lines of :func:`sales_once` to a Parquet table, to be read by :func:`read_ingested`.
+
+    The state holds a row per order line of that time. For more than the executors' memory can
+    hold, let ``spark.sql.streaming.stateStore.providerClass`` name Spark's RocksDB provider.
+    """
+    once = sales_once(lines, remembered)
+    return _start(once.writeStream.outputMode("append").foreachBatch(_snapshot_writer(out_dir)), checkpoint_dir, available_now)
+
+
 def _whole_batches(spark: SparkSession, out_dir: str) -> list[int]:
     """Numbers of the batches under ``out_dir`` that are completely written."""
     jvm = spark.sparkContext._jvm
