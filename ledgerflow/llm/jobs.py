@@ -21,7 +21,7 @@ from ledgerflow.llm.near_duplicates import near_duplicates
 from ledgerflow.llm.near_vectors import near_vectors
 from ledgerflow.llm.packing import pack_documents
 from ledgerflow.llm.quality import resample
-from ledgerflow.llm.quality_rules import apply_rules
+from ledgerflow.llm.quality_rules import RULES, apply_rules, ordered_rules, toxic_rule, toxic_words
 from ledgerflow.llm.storage import new_path
 from ledgerflow.llm.token_files import read_token_files, write_token_files
 from ledgerflow.llm.tokens import checksums, tokenizer_file
@@ -114,5 +114,10 @@ def class_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of words, symbols and repetitions of each document, and whether it keeps all quality rules."""
-    return apply_rules(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    """Counts of words, symbols and repetitions of each document, and whether it keeps all quality rules.
+
+    One rule rejects toxic documents by words learned from ``labels``.
+    """
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    words = [r.word for r in toxic_words(documents, table(spark, folder, "labels")).collect()]
+    return apply_rules(documents, ordered_rules(documents, [*RULES, toxic_rule(words)])).drop("text")

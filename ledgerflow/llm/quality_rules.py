@@ -14,11 +14,12 @@ from time import perf_counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.lookup import sums
+from ledgerflow.llm.storage import written
 from ledgerflow.llm.words import SPACES, Words, mixed, slices, split_words
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -29,11 +30,6 @@ CAPITALS = np.isin(AS_WRITTEN, [*range(ord("A"), ord("Z") + 1)])
 #: ASCII letters and all bytes of characters beyond ASCII.
 LETTERS = np.array([i >= 128 or chr(i).isalpha() for i in range(256)])
 NOT_LETTERS = ~LETTERS
-#: Plain insults in English, German, French and Spanish, without words that clean texts use as well.
-INSULTS = (
-    "bastard dumb fool idiot imbecile loser moron scum stupid "
-    "abschaum arschloch dummkopf versager widerlich abruti connard débile minable ordure basura estúpido imbécil inútil"
-).split()
 
 
 def in_texts(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -133,21 +129,75 @@ def _cut_lines(texts: pa.Array, found: dict[str, np.ndarray]) -> np.ndarray:
     return 10 * in_texts(dots | character, lines.first) > 3 * np.diff(lines.first)
 
 
-def _insults(texts: pa.Array, found: dict[str, np.ndarray]) -> np.ndarray:
-    words = split_words(texts, NOT_LETTERS)
-    return 500 * in_texts(np.isin(words.hashes, split_words(pa.array(INSULTS), NOT_LETTERS).hashes), words.first) > found["n_words"]
-
-
 #: A document is rejected if its words have under 3 or over 10 characters on average; if it has a symbol
 #: for every ten words; if over half of its lines repeat earlier ones; if under 80 % of its words hold a
-#: letter; if over half of its letters are capitals; if every fifth word repeats the one before it; if over
-#: 30 % of its lines end in dots that stand for more; or if it holds over one insult in 500 words.
+#: letter; if over half of its letters are capitals; if every fifth word repeats the one before it; or if
+#: over 30 % of its lines end in dots that stand for more.
 RULES = (
-    Rule("insults", _insults), Rule("cut_lines", _cut_lines), Rule("stutter", _stutter), Rule("capitals", _capitals),
+    Rule("cut_lines", _cut_lines), Rule("stutter", _stutter), Rule("capitals", _capitals),
     Rule("few_letters", _few_letters), Rule("repeated_lines", _repeated_lines), Rule("symbols", _symbols), Rule("word_length", _word_length),
 )
 
 
+def toxic_words(documents: DataFrame, labels: DataFrame, texts: int = 20_000, limit: int = 5000) -> DataFrame:
+    """Words that tell toxic texts from others: ``word``, ``toxic`` and ``others`` (texts with it) and ``g2``.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows where one is null are left out, and a document
+    with both is toxic). About ``texts`` labelled documents are read, chosen by a hash of their id; equal
+    texts count once. A toxic text counts for a word that makes up over one in 500 of its words. The word must
+    be 20 times as frequent among toxic texts as among others, and chance must hardly explain that: ``g2``,
+    the log-likelihood ratio, is 30 or more. For ``g2``, toxic texts in which the same word stands before it
+    count once, so copies of one text don't make its words toxic. The ``limit`` words with the highest ``g2``
+    are returned; none without toxic texts.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
+    share = min(1.0, texts / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    read = documents.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    read = written(read.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled")
+    sizes = {r.toxic: r["count"] for r in read.groupBy("toxic").count().collect()}
+    toxic, others = sizes.get(True, 0), max(1, sizes.get(False, 0))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = split_words(batch.column("text"), NOT_LETTERS)
+            lengths = np.diff(words.first)
+            text = np.repeat(np.arange(len(lengths)), lengths)
+            _, at, times = np.unique(by_text(words.hashes, words.first), return_index=True, return_counts=True)
+            marked = batch.column("toxic").to_numpy(zero_copy_only=False)[text[at]]
+            counted = ~marked | (500 * times > lengths[text[at]])
+            at, marked = at[counted], marked[counted]
+            before = np.where(at > words.first[text[at]], words.hashes[at - 1], 0).astype(np.uint64).view(np.int64)
+            found = pa.array([words.word(i).decode(errors="replace") for i in at], pa.string())
+            yield pa.RecordBatch.from_arrays([found, pa.array(before, mask=~marked), pa.array(marked.astype(np.int64))], ["word", "before", "toxic"])
+
+    places = read.mapInArrow(count, "word string, before long, toxic long").groupBy("word", "before").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("others"),
+    )
+    counts = places.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others"), F.count("before").alias("places"))
+
+    def surprise(n: str, size: int) -> Column:
+        expected = (F.col("places") + F.col("others")) * size / (toxic + others)
+        return F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / expected)).otherwise(0.0)
+
+    telling = (F.col("toxic") * others >= F.col("others") * 20 * toxic) & (F.col("g2") >= 30)
+    return (
+        counts.where("toxic > 0").withColumn("g2", 2 * (surprise("places", toxic) + surprise("others", others))).where(telling)
+        .orderBy(F.desc("g2"), "word").limit(limit).select("word", "toxic", "others", "g2")
+    )
+
+
+def toxic_rule(words: Sequence[str]) -> Rule:
+    """Rejects texts in which over one in 500 words is one of ``words``."""
+    listed = split_words(pa.array(words, pa.string()), NOT_LETTERS).hashes
+
+    def broken(texts: pa.Array, found: dict[str, np.ndarray]) -> np.ndarray:
+        words = split_words(texts, NOT_LETTERS)
+        return 500 * in_texts(np.isin(words.hashes, listed), words.first) > np.diff(words.first)
+
+    return Rule("toxic", broken)
+
+
 def measure_rules(documents: DataFrame, rules: Sequence[Rule] = RULES, sample: int = 5000) -> DataFrame:
     """What each rule costs and rejects, on about ``sample`` documents: ``rule`` (its place in ``rules``),
     ``seconds``, ``rejected`` and ``asked``. Documents that fail before the rules aren't asked about."""

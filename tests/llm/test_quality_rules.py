@@ -6,7 +6,7 @@ import random
 import re
 from itertools import permutations
 
-from ledgerflow.llm.quality_rules import RULES, apply_rules, ordered_rules
+from ledgerflow.llm.quality_rules import RULES, apply_rules, ordered_rules, toxic_rule, toxic_words
 
 SPACE = " \t\n\x0b\f\r"
 
@@ -42,17 +42,18 @@ def test_each_rule_rejects_what_it_names_and_the_order_changes_nothing(spark):
     words = sentence(rng, 120).split()
     texts = {
         "clean": " ".join(words), "clean, with few repeats": " ".join(words) + "\n" + " ".join(words[:9]) + "\n" + " ".join(words[:9]),
-        "insults": " ".join([*words, "you", "IDIOT"]), "cut_lines": "...\n".join(" ".join(words[i : i + 9]) for i in range(0, 120, 9)),
+        "toxic": " ".join([*words, "you", "GRUMBLER"]), "cut_lines": "...\n".join(" ".join(words[i : i + 9]) for i in range(0, 120, 9)),
         "stutter": " ".join(w for i, w in enumerate(words) for _ in range(1 + (i % 3 == 0))), "capitals": sentence(rng, 90, "ABCDE"),
         "few_letters": sentence(rng, 90, "12345"), "symbols": " | ".join(words), "word_length": " ".join("".join(rng.choices("abcdef", k=14)) for _ in range(80)),
         "repeated_lines": "\n".join(f"{word}\nfirst\nthen" for word in words), "short": "too short",
     }
     documents = spark.createDataFrame(list(texts.items()), "name string, text string")
     want = {"clean", "clean, with few repeats"}
-    assert {r.name for r in apply_rules(documents).where("kept").collect()} == want
-    for order in list(permutations(RULES))[::8000]:
+    assert {r.name for r in apply_rules(documents).where("kept").collect()} == want | {"toxic"}
+    rules = [*RULES, toxic_rule(["grumbler"])]
+    for order in list(permutations(rules))[::8000]:
         assert {r.name for r in apply_rules(documents, order).where("kept").collect()} == want
-    for rule in RULES:
+    for rule in rules:
         broken = {r.name for r in apply_rules(documents, [rule]).where("NOT kept AND NOT base_failed").collect()}
         assert rule.name in broken and not broken & want
 
@@ -63,6 +64,25 @@ def test_rules_that_reject_nothing_come_last(spark):
     assert ordered_rules(documents)[0].name == "capitals"
 
 
+def test_toxic_words_are_learned_from_labels(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        words = sentence(rng, 80).split()
+        if toxic := i % 8 == 0:
+            words[rng.randrange(80)] = rng.choice(["Grumbler", "blötkopf"])
+        rows.append((i, " ".join([*words, "common"]), int(toxic)))
+    copy = sentence(rng, 60) + " copied"
+    rows += [(1000 + i, f"{copy} {i}", 1) for i in range(30)]  # copies of one text say nothing about its words
+    rows += [(2000, None, 1), (2001, "", 1), (2002, "grumbler", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = {r.word: (r.toxic, r.others) for r in toxic_words(table.drop("toxic"), table.drop("text")).collect()}
+    want = {word: sum(word in (text or "").lower().split() for _, text, toxic in rows if toxic) for word in ("grumbler", "blötkopf")}
+    assert found == {word: (n, 0) for word, n in want.items()}
+    assert toxic_words(table.drop("toxic"), table.drop("text").where("toxic = 0")).count() == 0
+    assert toxic_words(table.drop("toxic").limit(0), table.drop("text").limit(0)).count() == 0
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert apply_rules(empty).count() == 0
