@@ -10,6 +10,9 @@ with equal sets are represented by one of them. Each other document is first com
 best hub of its bands, which joins most of a group. Where documents that share a band are still
 apart, only those are compared that also have one of their rarest signature values in common, as
 similar ones must. Pages of one template agree in frequent values alone, so they are left out.
+
+Tables with a row per document are joined by sorting (hint ``merge``). Their compressed files are so small
+that Spark would otherwise send all their rows through the driver.
 """
 
 from __future__ import annotations
@@ -112,7 +115,7 @@ def likely_pairs(pairs: DataFrame, signed: DataFrame, similarity: float, miss: f
 
     signed = signed.select("doc_id", "signature")
     both = (
-        pairs.join(signed.toDF("a", "left"), "a").join(signed.toDF("b", "right"), "b").select("a", "b", "left", "right")
+        pairs.join(signed.toDF("a", "left").hint("merge"), "a").join(signed.toDF("b", "right").hint("merge"), "b").select("a", "b", "left", "right")
     )
     return both.mapInArrow(compare, "a long, b long, matches long")
 
@@ -124,9 +127,10 @@ def confirmed_pairs(pairs: DataFrame, texts: DataFrame, shingle: int, percent: i
     documents is spread over tasks. Each task holds one hub's set at a time.
     """
     parts = F.ceil(F.count("*") / SHARE)
-    dealt = pairs.join(pairs.groupBy("b").agg(parts.alias("parts")), "b").withColumn("part", F.pmod(F.xxhash64("a"), "parts"))
-    members = dealt.join(texts.toDF("a", "text"), "a").select("b", "part", "a", "text")
-    hubs = dealt.select("b", "part").distinct().join(texts.toDF("b", "text"), "b").select("b", "part", F.lit(None).cast("long").alias("a"), "text")
+    shared = pairs.groupBy("b").agg(parts.alias("parts")).where("parts > 1")
+    dealt = pairs.join(shared, "b", "left").withColumn("part", F.pmod(F.xxhash64("a"), F.coalesce("parts", F.lit(1))))
+    members = dealt.join(texts.toDF("a", "text").hint("merge"), "a").select("b", "part", "a", "text")
+    hubs = dealt.select("b", "part").distinct().join(texts.toDF("b", "text").hint("merge"), "b").select("b", "part", F.lit(None).cast("long").alias("a"), "text")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub = np.empty(0, np.uint64)
@@ -161,7 +165,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, m
     equal = able.select("doc_id", "key", "key2").join(classes, ["key", "key2"]).where("doc_id <> first")
     equal = written(equal.select(F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "equal")
 
-    single = able.join(equal.select(F.col("a").alias("doc_id")), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    single = able.join(equal.select(F.col("a").alias("doc_id")).hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
     bands = F.array(*(F.xxhash64(F.lit(i), F.substring("signature", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)))
     banded = single.select("doc_id", F.explode(bands).alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -177,11 +181,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80, m
     links = [written(confirmed_pairs(tried, texts, shingle, percent), "links")]
 
     joined = connected_components(links[0]).withColumnRenamed("node", "doc_id")
-    placed = banded.join(joined, "doc_id", "left").select("doc_id", "band", "hub", F.coalesce("component", "doc_id").alias("part"))
+    placed = banded.join(joined.hint("merge"), "doc_id", "left").select("doc_id", "band", "hub", F.coalesce("component", "doc_id").alias("part"))
     links.append(written(_links_across(placed, texts, signed_few, shingle, percent, miss), "links"))
 
     groups = connected_components(reduce(DataFrame.union, [*links, equal])).withColumnRenamed("node", "doc_id")
-    rows = signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left")
+    rows = signed.select("doc_id", "n_shingles").join(groups.hint("merge"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
@@ -216,11 +220,11 @@ def _links_across(placed: DataFrame, texts: DataFrame, signed: DataFrame, shingl
     """
     apart = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     parts = written(placed.join(apart.select("band"), "band", "left_semi").select("doc_id", "part").distinct(), "apart")
-    common = rare_values(parts.join(texts, "doc_id"), shingle, BANDS * ROWS - least_matches(BANDS * ROWS, percent / 100, miss) + 1)
+    common = rare_values(parts.join(texts.hint("merge"), "doc_id"), shingle, BANDS * ROWS - least_matches(BANDS * ROWS, percent / 100, miss) + 1)
     shared = common.groupBy("value").agg(F.min("doc_id").alias("hub"), F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     group = connected_components(common.join(shared, "value").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))).toDF("doc_id", "group")
     heads = group.select(F.col("group").alias("doc_id"), "group")
-    members = written(parts.join(group.union(heads).distinct(), "doc_id"), "groups")
+    members = written(parts.join(group.union(heads).distinct().hint("merge"), "doc_id"), "groups")
     sizes = members.groupBy("group", "part").agg(F.count("*").alias("n"))
     main = sizes.groupBy("group").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.max("n").alias("inner"), F.sum("n").alias("all"))
     outer, inner = (F.ceil(n / BLOCK).cast("int") for n in (F.col("all") - F.col("inner"), F.col("inner")))
@@ -237,7 +241,7 @@ def _links_across(placed: DataFrame, texts: DataFrame, signed: DataFrame, shingl
             found = join_parts(rows.combine_chunks().to_batches()[0], shingle, percent, bounds)
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    full = dealt.join(signed, "doc_id").join(texts, "doc_id").repartition(*task).sortWithinPartitions(*task, "doc_id")
+    full = dealt.join(signed.hint("merge"), "doc_id").join(texts.hint("merge"), "doc_id").repartition(*task).sortWithinPartitions(*task, "doc_id")
     return full.mapInArrow(join, "a long, b long")
 
 

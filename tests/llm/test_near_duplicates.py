@@ -62,3 +62,9 @@ def test_repeated_rows_and_missing_ids(spark):
 def test_fewest_matches_follow_the_posterior():
     assert least_matches(125, 0.85, 1e-6) < least_matches(125, 0.85, 1e-2) < 0.85 * 125
     assert least_matches(25, 0.85, 1e-6) <= 12
+
+
+def test_no_table_of_documents_passes_through_the_driver(spark):
+    rows = spark.createDataFrame([(i, f"one text for two rows {i // 2}") for i in range(40)], "doc_id long, text string")
+    plan = near_duplicates(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
