@@ -28,3 +28,14 @@ def test_repeated_lines_pass_once_over_restarts(spark):
     assert run(*first, sale("1")) == sorted(first, key=str)
     new = [sale("1", quantity=2.0), sale("1", source="market"), sale("2"), sale(None)]
     assert run(sale("1"), sale("1", "desk"), *new) == sorted(first + new, key=str)
+
+
+def test_remembered_lines_are_kept_on_disk(spark):
+    root = tempfile.mkdtemp()
+    spark.createDataFrame([], CANONICAL_SCHEMA).write.parquet(f"{root}/landing")
+    spark.createDataFrame([("1", "lamp", 4.0, "store", 1.0, date(2024, 1, 5), 4.0)], CANONICAL_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+    stream = spark.readStream.schema(CANONICAL_SCHEMA).parquet(f"{root}/landing")
+    ST.start_sales_once(stream, f"{root}/sales", f"{root}/checkpoint").awaitTermination()
+    with open(f"{root}/checkpoint/offsets/0", encoding="utf-8") as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(ST.STATE_STORE, None) is None
