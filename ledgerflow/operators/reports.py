@@ -131,11 +131,12 @@ def latest_order_lines(lines: DataFrame) -> DataFrame:
     name. Lines without an order id all stay, because nothing tells a repeat from another sale.
     """
     columns = [c for c in lines.columns if c not in ("file_name", "received_at")]
-    with_id = lines.where(F.col("order_id").isNotNull())
     sent = F.struct("received_at", "file_name")
-    latest = with_id.groupBy("source", "order_id").agg(F.max(sent).alias("latest"))
-    current = with_id.join(latest, ["source", "order_id"]).where(sent == F.col("latest")).select(*columns).distinct()
-    return lines.where(F.col("order_id").isNull()).select(*columns).unionByName(current)
+    # A number of its own makes each line without an order id an order, so one pass serves all lines.
+    own = F.when(F.col("order_id").isNull(), F.monotonically_increasing_id())
+    latest = F.max(sent).over(Window.partitionBy("source", "order_id", "own"))
+    current = lines.withColumn("own", own).withColumn("latest", latest).where(sent == F.col("latest"))
+    return current.select(*columns, "own").distinct().select(*columns)
 
 
 def late_lines(lines: DataFrame, max_delay_days: int = 7) -> Column:

@@ -110,3 +110,12 @@ def test_weekly_totals_of_products_add_up(spark):
         assert sum(r["total_revenue"] for r in split.collect() if r["week_start"] == week) == total
     days = RP.weekly_summary_of_days(SR.daily_totals(lines))
     assert rows(days) == rows(RP.weekly_summary(lines))
+
+
+def test_latest_order_lines_reads_the_lines_once(spark):
+    row = ("1", "lamp", "store", "a.csv", "2024-01-05")
+    columns = "order_id string, product string, source string, file_name string, received_at string"
+    lines = spark.createDataFrame([row, row, (None, *row[1:]), (None, *row[1:])], columns)
+    got = RP.latest_order_lines(lines)
+    assert sorted(r.order_id or "" for r in got.collect()) == ["", "", "1"]
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Scan ") == 1
