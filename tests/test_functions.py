@@ -45,6 +45,12 @@ def test_day_first_feed_prefers_day_first(spark):
     assert got == [dt.date(2024, 4, 3), dt.date(2024, 3, 15)]
 
 
+def test_reading_a_date_extracts_nothing_by_regular_expression(spark):
+    texts = spark.range(3).select(F.concat("id", F.lit("/3/2024 10:15")).alias("raw"))
+    plan = with_sale_date(texts, "raw", "d")._jdf.queryExecution().executedPlan().toString()
+    assert "make_date" in plan and "regexp_extract" not in plan
+
+
 @pytest.mark.parametrize("raw,want", [
     ("40", 40.0), (" 5.00 ", 5.0), ("1,250", 1250.0), ("1,250,000", 1250000.0), ("1,299.00", 1299.0),
     ("-12", -12.0), ("0", 0.0), ("1e3", 1000.0), (".5", 0.5),
