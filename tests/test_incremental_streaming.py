@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import ingest as IG
@@ -85,3 +86,21 @@ def test_streams_restart_without_loss_or_repeats(spark):
     assert sorted(rows(spark.read.parquet(f"{root}/quarantine"), "reason", "line"), key=str)[0][1].startswith("M4,")
     weekly = ST.latest_snapshot(spark, f"{root}/weekly").orderBy("week_start")
     assert rows(weekly, "total_orders", "total_revenue") == [(4, 180.0), (2, 2505.0), (2, 1230.0)]
+
+
+@pytest.mark.parametrize("start", [ST.start_weekly_summary])
+def test_summary_streams_keep_their_small_state_in_few_partitions(spark, start):
+    root = tempfile.mkdtemp()
+    feed, df = feeds(spark)[0]
+    df = df.withColumn("received_at", F.lit(dt.datetime(2024, 1, 1)))  # before all sales, so that no line is late
+    df.write.parquet(f"{root}/landing")
+    lines = ST.canonical_stream([ST.annotated_stream(ST.read_landing(spark, f"{root}/landing", df.schema), feed, ALIASES)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start(lines, f"{root}/out", f"{root}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([p for p in os.listdir(f"{root}/ckpt/state/0") if p.isdigit()]) <= 8
+    assert not ST.latest_snapshot(spark, f"{root}/out").isEmpty()
