@@ -88,7 +88,7 @@ def test_streams_restart_without_loss_or_repeats(spark):
     assert rows(weekly, "total_orders", "total_revenue") == [(4, 180.0), (2, 2505.0), (2, 1230.0)]
 
 
-@pytest.mark.parametrize("start", [ST.start_weekly_summary])
+@pytest.mark.parametrize("start", [ST.start_weekly_summary, ST.start_daily_totals])
 def test_summary_streams_keep_their_small_state_in_few_partitions(spark, start):
     root = tempfile.mkdtemp()
     feed, df = feeds(spark)[0]
